@@ -17,9 +17,11 @@ WEEKDAY_NAMES = ["Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday
 
 def month_name(ts: Column) -> Column:
     """'January' .. 'December' of a timestamp or date; null stays null."""
-    return F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(ts))
+    return F.when(ts.isNotNull(), F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(ts)))
 
 
 def weekday_name(ts: Column) -> Column:
     """'Sunday' .. 'Saturday' of a timestamp or date; null stays null."""
-    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), F.dayofweek(F.to_date(ts)))
+    return F.when(
+        ts.isNotNull(), F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), F.dayofweek(F.to_date(ts)))
+    )

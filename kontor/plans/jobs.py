@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from kontor.operators import kpis, profile, quality, timeseries
 from kontor.operators.clean import clean_ledger as _clean
-from kontor.operators.clean import type_ledger, unparsed_values
+from kontor.operators.clean import unparsed_values
 from kontor.operators.keys import client_keys as _client_keys
 from kontor.operators.star import Star, build_star
 from kontor.operators import star as star_ops
@@ -47,10 +47,8 @@ def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def star_schema(spark: SparkSession, tables_dir: str, fact_order: str = "chronological") -> Star:
-    ledger = cleaned(spark, tables_dir)
-    s = build_star(ledger, fact_order)
-    fact = wh.materialize(s.fact_transactions, "fact")
-    return Star(s.dim_clients, s.dim_addresses, s.dim_accounts, s.dim_dates, fact)
+    """The five tables; the fact table is backed by the file its numbering wrote."""
+    return build_star(cleaned(spark, tables_dir), fact_order)
 
 
 def fresh_database(spark: SparkSession, name: str) -> str:

@@ -60,9 +60,7 @@ def build_warehouse(raw: DataFrame, fact_order: str = "chronological") -> Wareho
     """
     ledger = materialize(clean_ledger(raw), "ledger")
     star = build_star(ledger, fact_order)
-    fact = materialize(star.fact_transactions, "fact")
-    star = Star(star.dim_clients, star.dim_addresses, star.dim_accounts, star.dim_dates, fact)
-    return Warehouse(ledger, star, daily_balances(fact, star.dim_dates))
+    return Warehouse(ledger, star, daily_balances(star.fact_transactions, star.dim_dates))
 
 
 def violation_report(raw: DataFrame, star: Star) -> DataFrame:
