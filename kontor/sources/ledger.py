@@ -16,9 +16,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(tables_dir, f"{name}.parquet"))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input that scans as fewer partitions than the cluster has cores.
+
+    A large input already arrives in many splits and is left alone; a
+    single-row-group file would otherwise put all the parsing into one task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_ledger_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ledger_events export, business columns forced to text by name."""
-    df = read_table(spark, tables_dir, "ledger_events")
+    df = spread(read_table(spark, tables_dir, "ledger_events"))
     return df.select(
         F.col("src_row").cast("bigint").alias("src_row"),
         F.col("delivered_at").cast("timestamp_ntz").alias("delivered_at"),
