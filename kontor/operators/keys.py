@@ -42,17 +42,18 @@ def first_seen_keys(
     return with_bucketed_position(tuples, bucket, [F.col(first).asc()], key)
 
 
-def sorted_keys(df: DataFrame, col: str, key: str) -> DataFrame:
+def sorted_keys(df: DataFrame, col: str, key: str, bucket_minutes: int = 60) -> DataFrame:
     """Distinct timestamps of ``col`` numbered 1..N ascending, null last.
 
-    Values are bucketed by hour (independent of the session time zone); the
-    null value gets a bucket after all others.  Distinct values only, so a
-    timestamp repeated on many rows is one row here.
+    Values are bucketed by ``bucket_minutes`` of wall-clock time (independent
+    of the session time zone); the null value gets a bucket after all others.
+    Distinct values only, so a timestamp repeated on many rows is one row
+    here; narrow the buckets for inputs with very many distinct times per hour.
     """
     values = df.select(col).distinct()
     ts = F.col(col)
-    hour = F.unix_date(F.to_date(ts)).cast("bigint") * 24 + F.hour(ts)
-    bucket = F.coalesce(hour, F.lit(1 << 62))
+    minute = F.unix_date(F.to_date(ts)).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
+    bucket = F.coalesce(F.floor(minute / F.lit(bucket_minutes)), F.lit(1 << 62))
     return with_bucketed_position(values, bucket, [ts.asc_nulls_last()], key)
 
 

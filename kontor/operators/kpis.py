@@ -10,18 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kontor.operators.ordering import with_rank
-from kontor.operators.timeseries import event_gaps
+from kontor.operators.timeseries import event_extremes, event_gaps
 from kontor.schemas import AMOUNT_TYPE
 
 
-def _event_times(facts: DataFrame, dates: DataFrame) -> DataFrame:
-    return facts.join(dates.select("dim_date_id", "event_date"), "dim_date_id", "inner")
-
-
 def first_events(facts: DataFrame, dates: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account with facts: dim_account_id, account_id, client_id,
     registration_date, first_event, first_event_interval."""
-    first = _event_times(facts, dates).groupBy("dim_account_id").agg(F.min("event_date").alias("first_event"))
+    first = event_extremes(facts, dates).select("dim_account_id", "first_event")
     return accounts.join(first, "dim_account_id", "inner").select(
         "dim_account_id",
         "account_id",
@@ -97,11 +93,9 @@ def fund_movement_by_month(facts: DataFrame, dates: DataFrame) -> DataFrame:
 def longest_inactivity(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """dim_account_id, max_inactivity_time for accounts with two or more facts,
     at least one of them dated; the gap is null when only one is dated."""
-    joined = facts.join(dates.select("dim_date_id", "event_date"), "dim_date_id", "left")
     eligible = (
-        joined.groupBy("dim_account_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.count("event_date").alias("_dated"))
-        .where((F.col("_n") >= 2) & (F.col("_dated") >= 1))
+        event_extremes(facts, dates)
+        .where((F.col("fact_count") >= 2) & F.col("first_event").isNotNull())
         .select("dim_account_id")
     )
     widest = event_gaps(facts, dates).groupBy("dim_account_id").agg(F.max("gap").alias("max_inactivity_time"))
@@ -125,7 +119,7 @@ def latest_inactivity(facts: DataFrame, dates: DataFrame, accounts: DataFrame, a
     inactivity_rank.
     """
     ref = F.lit(as_of).cast("timestamp_ntz") if as_of else F.current_date().cast("timestamp_ntz")
-    latest = _event_times(facts, dates).groupBy("dim_account_id").agg(F.max("event_date").alias("_latest"))
+    latest = event_extremes(facts, dates).select("dim_account_id", F.col("latest_event").alias("_latest"))
     idle = accounts.join(latest, "dim_account_id", "inner").select(
         "dim_account_id",
         "account_id",

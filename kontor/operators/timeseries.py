@@ -38,39 +38,51 @@ def daily_net_change(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
+def event_extremes(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per account with facts: first_event, latest_event (dated facts only), fact_count.
+
+    dim_dates numbers event times ascending, so the earliest and latest dated
+    facts of an account carry its smallest and largest dated keys.  The fact
+    table is therefore aggregated on its own (combining map-side, with no
+    shuffle of fact rows), and only two keys per account meet dim_dates.  The
+    undated key is the one dim_dates row with a null time (at most one row,
+    so it is broadcast).
+    """
+    undated = dates.where(F.col("event_date").isNull()).select("dim_date_id", F.lit(True).alias("_undated"))
+    tagged = facts.select("dim_account_id", "dim_date_id").join(F.broadcast(undated), "dim_date_id", "left")
+    dated_key = F.when(F.col("dim_date_id").isNotNull() & F.col("_undated").isNull(), F.col("dim_date_id"))
+    agg = tagged.groupBy("dim_account_id").agg(
+        F.min(dated_key).alias("_lo"), F.max(dated_key).alias("_hi"), F.count(F.lit(1)).alias("fact_count")
+    )
+    d = dates.select("dim_date_id", "event_date")
+    lo = d.select(F.col("dim_date_id").alias("_lo"), F.col("event_date").alias("first_event"))
+    hi = d.select(F.col("dim_date_id").alias("_hi"), F.col("event_date").alias("latest_event"))
+    return agg.join(lo, "_lo", "left").join(hi, "_hi", "left").select(
+        "dim_account_id", "first_event", "latest_event", "fact_count"
+    )
+
+
 def active_span(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """First and latest event time and day per account with facts, and its fact count.
 
     Undated facts count in fact_count but not in the times.
     """
-    joined = facts.join(dates.select("dim_date_id", "event_date"), "dim_date_id", "left")
-    return (
-        joined.groupBy("dim_account_id")
-        .agg(
-            F.min("event_date").alias("first_event"),
-            F.max("event_date").alias("latest_event"),
-            F.count(F.lit(1)).alias("fact_count"),
-        )
-        .select(
-            "dim_account_id",
-            "first_event",
-            "latest_event",
-            F.to_date("first_event").alias("first_day"),
-            F.to_date("latest_event").alias("last_day"),
-            "fact_count",
-        )
+    return event_extremes(facts, dates).select(
+        "dim_account_id",
+        "first_event",
+        "latest_event",
+        F.to_date("first_event").alias("first_day"),
+        F.to_date("latest_event").alias("last_day"),
+        "fact_count",
     )
 
 
 def day_spine(facts: DataFrame, dates: DataFrame, key: str = "dim_account_id") -> DataFrame:
     """One row per account and calendar day from its first to its last event day."""
-    span = (
-        dated_facts(facts, dates)
-        .groupBy(key)
-        .agg(F.min("event_date").alias("_lo"), F.max("event_date").alias("_hi"))
-    )
+    span = event_extremes(facts, dates).where(F.col("first_event").isNotNull())
     return span.select(
-        key, F.explode(F.sequence(F.to_date("_lo"), F.to_date("_hi"))).alias("balance_date")
+        F.col("dim_account_id").alias(key),
+        F.explode(F.sequence(F.to_date("first_event"), F.to_date("latest_event"))).alias("balance_date"),
     )
 
 
