@@ -76,18 +76,25 @@ def profile_distinct_counts(df: DataFrame, cols: list[str] | None = None) -> Dat
 
 
 def profile_distinct_counts_approx(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """column_name, approx_distinct: HyperLogLog++ estimates in one pass, no shuffle of values."""
+    """column_name, approx_distinct: one HyperLogLog++ sketch per column.
+
+    Values are unpivoted to (column, value) pairs and sketched per column, so
+    each task keeps one small sketch per column and only sketches are
+    shuffled; the exact count's shuffle of distinct values is avoided.
+    """
     cols = df.columns if cols is None else cols
-    est = df.agg(*[F.approx_count_distinct(F.col(c), rsd).alias(f"_{i}") for i, c in enumerate(cols)])
-    stacked = F.explode(
-        F.array(
-            *[
-                F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").cast("double").alias("approx_distinct"))
-                for i, c in enumerate(cols)
-            ]
-        )
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+        ).alias("p")
+    )
+    est = pairs.groupBy(F.col("p.column_name").alias("column_name")).agg(
+        F.approx_count_distinct("p.value", rsd).cast("double").alias("approx_distinct")
+    )
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(est, "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0.0)).alias("approx_distinct")
     )
-    return est.select(stacked.alias("p")).select("p.*")
 
 
 def group_counts(df: DataFrame, keys: list[str]) -> DataFrame:
