@@ -99,3 +99,49 @@ def with_rank(
     return positioned.join(firsts, positioned[key].eqNullSafe(firsts[key]), "inner").select(
         *[positioned[c] for c in df.columns], firsts[name].cast("int").alias(name)
     )
+
+
+def with_running_sum(
+    df: DataFrame, segment: str, order: list[Column], value: str, name: str = "running_sum", position: str | None = None
+) -> DataFrame:
+    """Add ``name`` = the sum of ``value`` over the rows of the same ``segment``
+    up to and including this row, in ``order`` (a total order that starts
+    with the segment column).
+
+    A segment holding a third of all rows is still split across tasks: the
+    rows are range-sorted and written once (as for :func:`with_position`),
+    each sorted partition sums its part of every segment, and the part sums
+    of earlier partitions are carried in from a table with one row per
+    (partition, segment) pair.  ``position``, when given, also keeps the
+    global 1-based row number.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "running")
+    (
+        df.orderBy(*order)
+        .select("*", F.spark_partition_id().alias(_PID), F.monotonically_increasing_id().alias(_MID))
+        .write.parquet(path)
+    )
+    tagged = spark.read.parquet(path)
+    v = F.coalesce(F.col(value), F.lit(0))
+    parts = tagged.groupBy(_PID, segment).agg(F.sum(v).alias("_part"))
+    carry = parts.select(
+        _PID,
+        segment,
+        F.coalesce(
+            F.sum("_part").over(
+                Window.partitionBy(segment).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+            ),
+            F.lit(0),
+        ).alias("_carry"),
+    )
+    inside = Window.partitionBy(_PID, segment).orderBy(_MID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = tagged.withColumn("_local", F.sum(v).over(inside))
+    out = local.join(carry, [_PID, segment], "inner").withColumn(name, F.col("_carry") + F.col("_local"))
+    cols = [F.col(c) for c in df.columns] + [F.col(name)]
+    if position:
+        counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
+        offsets = counts.select(_PID, (F.sum("_n").over(Window.orderBy(_PID)) - F.col("_n")).alias("_offset"))
+        out = out.join(F.broadcast(offsets), _PID)
+        cols.append((F.col("_offset") + F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33) + 1).alias(position))
+    return out.select(*cols)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kontor.operators.ordering import with_position
+from kontor.operators.ordering import with_position, with_running_sum
 
 BALANCE_TYPE = "decimal(38,2)"
 
@@ -195,3 +195,42 @@ def event_gaps(facts: DataFrame, dates: DataFrame) -> DataFrame:
         prev_ts.alias("prev_event_date"),
         (F.col("event_date") - prev_ts).alias("gap"),
     )
+
+
+def balance_drift(facts: DataFrame, dates: DataFrame) -> DataFrame:
+    """How far the reported balances stray from the account's own changes.
+
+    For each dated fact in event order (ties by transaction_id) the implied
+    opening is the reported available_balance minus the running sum of the
+    deltas through that fact (null deltas add 0).  An export whose balances
+    follow its changes has one implied opening per account.  Per account with
+    dated facts: dated_facts, implied_opening (of the first fact with a
+    reported balance), drift_facts (facts whose implied opening differs from
+    it) and max_abs_drift (the largest such difference, 0 when none).
+    The running sum is a segmented scan, so a heavy account is split across
+    tasks.
+    """
+    d = dates.where(F.col("event_date").isNotNull()).select("dim_date_id", "event_date")
+    rows = facts.join(d, "dim_date_id", "inner").select(
+        "dim_account_id", "event_date", "transaction_id", "available_balance_delta", "available_balance"
+    )
+    run = with_running_sum(
+        rows,
+        "dim_account_id",
+        [F.col("dim_account_id"), F.col("event_date"), F.col("transaction_id")],
+        "available_balance_delta",
+        "_cum",
+        position="_p",
+    )
+    implied = run.withColumn("_implied", (F.col("available_balance") - F.col("_cum")).cast(BALANCE_TYPE))
+    first = implied.groupBy("dim_account_id").agg(
+        F.count(F.lit(1)).alias("dated_facts"),
+        F.min_by("_implied", F.when(F.col("_implied").isNotNull(), F.col("_p"))).alias("implied_opening"),
+    )
+    per_fact = implied.join(first, "dim_account_id", "inner").withColumn(
+        "_gap", F.abs(F.col("_implied") - F.col("implied_opening"))
+    )
+    return per_fact.groupBy("dim_account_id", "dated_facts", "implied_opening").agg(
+        F.count(F.when(F.col("_gap") > 0, 1)).alias("drift_facts"),
+        F.coalesce(F.max("_gap"), F.when(F.col("implied_opening").isNotNull(), F.lit(0))).cast(BALANCE_TYPE).alias("max_abs_drift"),
+    ).select("dim_account_id", "dated_facts", "implied_opening", "drift_facts", "max_abs_drift")

@@ -315,6 +315,12 @@ def event_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return timeseries.event_gaps(s.fact_transactions, s.dim_dates)
 
 
+def balance_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reported balances against each account's own running changes."""
+    s = star_schema(spark, tables_dir)
+    return timeseries.balance_drift(s.fact_transactions, s.dim_dates)
+
+
 def balances_as_of(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF_DAY) -> DataFrame:
     s = star_schema(spark, tables_dir)
     return timeseries.balances_as_of(s.fact_transactions, s.dim_dates, cutoff)

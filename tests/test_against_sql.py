@@ -39,3 +39,10 @@ def test_sorted_jobs_keep_their_order(spark, small):
     assert all(v is None for v in values[len(present):])
     ranks = [r.inactivity_rank for r in jobs.kpi_latest_inactivity(spark, small).collect()]
     assert ranks == sorted(ranks) and ranks[0] == 1
+
+
+def test_balance_drift_on_odd_tables(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
+    got = [tuple(r) for r in jobs.balance_drift(spark, odd).collect()]
+    _, want = duck(odd, SQL["balance_drift"])
+    assert not diff(got, want), diff(got, want)

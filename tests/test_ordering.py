@@ -48,3 +48,23 @@ def test_rank_shares_ties_and_skips(spark):
     df = spark.createDataFrame(rows, "id long, v int")
     got = {r.id: r.rank for r in with_rank(df, F.col("v"), [F.col("id")]).collect()}
     assert got == {2: 1, 3: 2, 4: 2, 1: 4, 5: 5}
+
+
+def test_running_sum_per_segment_matches_python(spark):
+    from kontor.operators.ordering import with_running_sum
+
+    rng = random.Random(11)
+    # Made-up rows: segment 0 is hot, values include nulls.
+    rows = [(i, 0 if rng.random() < 0.4 else rng.randint(1, 6), rng.choice([None, 1, 2, -3, 5])) for i in range(600)]
+    df = spark.createDataFrame(rows, "id long, seg int, v int").repartition(7)
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "13")
+    try:
+        got = {r.id: (r.cum, r.pos) for r in with_running_sum(df, "seg", [F.col("seg"), F.col("id")], "v", "cum", "pos").collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    want, acc = {}, {}
+    for pos, (i, seg, v) in enumerate(sorted(rows, key=lambda r: (r[1], r[0])), start=1):
+        acc[seg] = acc.get(seg, 0) + (v or 0)
+        want[i] = (acc[seg], pos)
+    assert got == want
