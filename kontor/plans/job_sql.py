@@ -432,9 +432,7 @@ SELECT transaction_id, dim_date_id, dim_account_id, client_id, available_balance
 FROM new_facts"""
 
 
-def reference_queries() -> dict[str, str]:
-    """Job name -> DuckDB SQL stating what the job returns."""
-    opening_balances = """
+_WITH_OPENING_TAIL = """
 , opening AS (
   SELECT a.dim_account_id, coalesce(o.opening_balance, 0) AS opening
   FROM dim_accounts a LEFT JOIN opening_balances o ON a.account_id = o.account_id)
@@ -443,166 +441,325 @@ SELECT b.dim_account_id, b.balance_date,
        b.balance_delta,
        CAST(b.closing_balance + o.opening AS DECIMAL(38,2)) AS closing_balance
 FROM daily_balances b JOIN opening o ON b.dim_account_id = o.dim_account_id"""
-    q = {
-        "kpi_latest_inactivity": _q(
-            "SELECT account_id, client_id, days_since_latest_activity, inactivity_rank FROM ranked ORDER BY inactivity_rank"
-        ),
-        "daily_balances": _q("SELECT * FROM daily_balances"),
-        "materialize_view": _q("SELECT * FROM daily_balances"),
-        "daily_balances_with_opening": _q("SELECT 1").replace("\nSELECT 1", "") + opening_balances,
-        "fund_movement_by_currency": _q(
-            f"SELECT a.acc_currency_code, {_flows('f.available_balance_delta')} FROM fact_transactions f "
-            "JOIN dim_accounts a ON f.dim_account_id = a.dim_account_id GROUP BY a.acc_currency_code"
-        ),
-        "fund_movement_by_month": _q(
-            f"SELECT d.year, d.month, {_flows('f.available_balance_delta')} FROM fact_transactions f "
-            "JOIN dim_dates d ON f.dim_date_id = d.dim_date_id GROUP BY d.year, d.month"
-        ),
-        "daily_net_change": _q(
-            "SELECT dim_account_id, CAST(event_date AS DATE) AS event_day, "
-            "CAST(sum(available_balance_delta) AS DECIMAL(28,2)) AS balance_delta, count(*) AS fact_count "
-            "FROM dated GROUP BY 1, 2"
-        ),
-        "account_activity_span": _q(
-            "SELECT f.dim_account_id, min(d.event_date) AS first_event, max(d.event_date) AS latest_event, "
-            "CAST(min(d.event_date) AS DATE) AS first_day, CAST(max(d.event_date) AS DATE) AS last_day, "
-            "count(*) AS fact_count FROM fact_transactions f JOIN dim_dates d ON f.dim_date_id = d.dim_date_id "
-            "GROUP BY f.dim_account_id"
-        ),
-        "account_day_spine": _q("SELECT dim_account_id, balance_date FROM spine"),
-        "event_gaps": _q(
-            "SELECT dim_account_id, event_date, lag(event_date) OVER w AS prev_event_date, "
-            "event_date - lag(event_date) OVER w AS gap FROM dated "
-            "WINDOW w AS (PARTITION BY dim_account_id ORDER BY event_date, transaction_id)"
-        ),
-        "balances_as_of": _q(
-            f"SELECT dim_account_id, least(DATE '{CUTOFF_DAY}', max(day)) AS balance_date, "
-            f"CAST(coalesce(sum(delta) FILTER (WHERE day <= DATE '{CUTOFF_DAY}'), 0) AS DECIMAL(38,2)) AS closing_balance "
-            f"FROM daily GROUP BY dim_account_id HAVING min(day) <= DATE '{CUTOFF_DAY}'"
-        ),
-        "balance_drift": _drift_sql(),
-        "incremental_load": _incremental_sql(),
-        "clean_ledger": _q(f"SELECT {_ledger_cols()} FROM ledger"),
-        "parse_mixed_timestamps": _q(
-            f"SELECT raw_text, {timestamp_sql('raw_text')} AS parsed FROM (SELECT DISTINCT unnest([birth_date, registration_date, balance_event_date]) AS raw_text FROM raw) WHERE raw_text IS NOT NULL"
-        ),
-        "parse_locale_amounts": _q(
-            f"SELECT raw_text, {amount_sql('raw_text')} AS amount FROM (SELECT DISTINCT unnest([available_balance_delta, available_balance]) AS raw_text FROM raw) WHERE raw_text IS NOT NULL"
-        ),
-        "client_keys": _q(
-            "SELECT account_holder, client_id, first_src_row, row_count FROM "
-            "(SELECT client_name AS account_holder, row_number() OVER (ORDER BY min(src_row)) AS client_id, "
-            "min(src_row) AS first_src_row, count(*) AS row_count FROM raw GROUP BY client_name)"
-        ),
-        "dim_clients": _q("SELECT * FROM dim_clients"),
-        "dim_accounts": _q("SELECT * FROM dim_accounts"),
-        "dim_addresses": _q("SELECT * FROM dim_addresses"),
-        "dim_dates": _q("SELECT * FROM dim_dates"),
-        "fact_transactions": _q("SELECT * FROM fact_transactions"),
-        "fact_reverse_source": _q("SELECT * FROM fact_reverse"),
-        "profile_distinct_values": _q(_distinct_values()),
-        "group_event_counts": _q(
-            "SELECT substring, client_name, birth_date, registration_date, count(*) AS row_count FROM raw "
-            "WHERE substring IS NOT NULL AND client_name IS NOT NULL AND birth_date IS NOT NULL "
-            "AND registration_date IS NOT NULL GROUP BY 1, 2, 3, 4"
-        ),
-        "first_event_before_registration": _q(
-            "SELECT account_id, client_id, registration_date, first_event, first_event_interval FROM first_events "
-            "WHERE first_event < registration_date"
-        ),
-        "account_engagement": _q(
-            "SELECT r.dim_account_id, r.account_id, r.client_id, fe.first_event_interval, l.max_inactivity_time, "
-            "r.days_since_latest_activity, r.inactivity_rank FROM ranked r "
-            "JOIN first_events fe ON r.dim_account_id = fe.dim_account_id "
-            "LEFT JOIN longest l ON r.dim_account_id = l.dim_account_id"
-        ),
-        "client_history": _q(
-            "SELECT src_row, registration_date, balance_event_date, available_balance, available_balance_delta "
-            "FROM ledger WHERE account_holder = (SELECT account_holder FROM ledger ORDER BY src_row LIMIT 1)"
-        ),
-        "client_facts": _q("SELECT * FROM fact_transactions WHERE client_id = 1"),
-        "ledger_head": _q(f"SELECT {_ledger_cols()} FROM ledger ORDER BY src_row LIMIT 20"),
-        "head_then_sort": _q(
-            "SELECT CAST(row_number() OVER (ORDER BY balance_event_date NULLS LAST, src_row) AS INTEGER) AS position, "
-            "src_row, account_id, account_holder, balance_event_date, available_balance_delta "
-            "FROM (SELECT * FROM ledger ORDER BY src_row LIMIT 20)"
-        ),
-        "check_opening_balances": _q(
-            "SELECT 'unknown_account' AS kind, account_id FROM opening_balances "
-            "WHERE account_id NOT IN (SELECT account_id FROM dim_accounts WHERE account_id IS NOT NULL) "
-            "UNION ALL SELECT 'missing_opening', account_id FROM (SELECT DISTINCT account_id FROM dim_accounts) "
-            "WHERE account_id NOT IN (SELECT account_id FROM opening_balances) "
-            "UNION ALL SELECT 'null_opening', account_id FROM opening_balances WHERE opening_balance IS NULL "
-            "AND account_id IN (SELECT account_id FROM dim_accounts)"
-        ),
-        "check_primary_key": _q(_pk_rows()),
-        "check_foreign_key": _q(_fk_rows()),
-        "check_column_limits": _q(_limit_rows()),
-        "check_client_identity": _q(
-            "SELECT client_id, min(name) AS name, count(*) AS tuple_count FROM dim_clients "
-            "GROUP BY client_id HAVING count(*) > 1"
-        ),
-        "check_account_fanout": _q(
-            "SELECT a.account_id, a.tuple_count, (SELECT count(*) FROM ledger l WHERE l.account_id = a.account_id) AS ledger_rows "
-            "FROM (SELECT account_id, count(*) AS tuple_count FROM dim_accounts GROUP BY account_id HAVING count(*) > 1) a"
-        ),
-        "kpi_first_event_interval": _q(
-            "SELECT account_id, client_id, registration_date, first_event, first_event_interval FROM first_events "
-            "ORDER BY first_event_interval NULLS LAST"
-        ),
-        "kpi_fund_movement": _q(f"SELECT {_flows('available_balance_delta')} FROM fact_transactions"),
-        "kpi_longest_inactivity": _q(
-            "SELECT dim_account_id, max_inactivity_time FROM longest ORDER BY max_inactivity_time NULLS LAST"
-        ),
-        "validate_raw_ledger": _q(_unparsed()),
-        "duplicate_raw_rows": (
-            "SELECT min(src_row) AS first_src_row, count(*) AS copies FROM ledger_events GROUP BY "
-            + ", ".join(RAW_COLUMNS)
-            + " HAVING count(*) > 1"
-        ),
-        "profile_shape": (
-            "SELECT 'ledger_events' AS table_name, count(*) AS row_count, 21 AS column_count FROM ledger_events "
-            "UNION ALL SELECT 'ledger_lines', count(*), 4 FROM ledger_lines "
-            "UNION ALL SELECT 'opening_balances', count(*), 2 FROM opening_balances"
-        ),
-        "profile_columns": _q(
-            _profile_columns(
-                "raw", [("src_row", "bigint"), ("delivered_at", "timestamp_ntz")] + [(c, "string") for c in RAW_COLUMNS]
-            )
-        ),
-        "profile_clean_columns": _q(
-            _profile_columns(
-                "ledger",
-                [
-                    ("src_row", "bigint"), ("account_id", "string"), ("account_holder", "string"),
-                    ("birth_date", "timestamp_ntz"), ("email", "string"), ("phone_number", "string"),
-                    ("is_active", "boolean"), ("preferred_contact_method", "string"), ("customer_segment", "string"),
-                    ("marketing_opt_in", "boolean"), ("address", "string"), ("city", "string"),
-                    ("state_province", "string"), ("zip_code", "string"), ("country", "string"),
-                    ("registration_date", "timestamp_ntz"), ("acc_currency_code", "string"),
-                    ("balance_event_date", "timestamp_ntz"), ("available_balance_delta", "decimal(18,2)"),
-                    ("available_balance", "decimal(18,2)"), ("client_id", "bigint"),
-                ],
-            )
-        ),
-        "profile_distinct_counts": _q(_distinct_counts()),
-        "warehouse_build": _q(_check_report()),
-        "warehouse_build_lenient": _q(_counts(_SIX)),
-        "warehouse_rerun": _q(
-            "SELECT table_name, row_count FROM (" + _counts(_SIX) + ")"
-        ),
-        "table_append": _q(_append_status()),
-        "jdbc_append": _q(_append_status()),
-        "stream_clean_ledger": _q(
-            "SELECT src_row, delivered_at, account_id, account_holder, birth_date, email, phone_number, is_active, "
-            "preferred_contact_method, customer_segment, marketing_opt_in, address, city, state_province, zip_code, "
-            "country, registration_date, acc_currency_code, balance_event_date, available_balance_delta, "
-            "available_balance FROM typed"
-        ),
-        "stream_daily_balances": _q("SELECT 1").replace("\nSELECT 1", "") + _stream_daily(),
-        "stream_fund_movement": _q(
-            f"SELECT CAST(balance_event_date AS DATE) AS event_day, {_flows('available_balance_delta')} "
-            "FROM typed GROUP BY 1"
-        ),
-    }
-    return q
+
+KPI_LATEST_INACTIVITY_SQL = (
+    _q(
+        "SELECT account_id, client_id, days_since_latest_activity, inactivity_rank FROM ranked ORDER BY inactivity_rank"
+    )
+)
+
+DAILY_BALANCES_SQL = _q("SELECT * FROM daily_balances")
+
+MATERIALIZE_VIEW_SQL = _q("SELECT * FROM daily_balances")
+
+DAILY_BALANCES_WITH_OPENING_SQL = PREFIX + _WITH_OPENING_TAIL
+
+FUND_MOVEMENT_BY_CURRENCY_SQL = (
+    _q(
+        f"SELECT a.acc_currency_code, {_flows('f.available_balance_delta')} FROM fact_transactions f "
+        "JOIN dim_accounts a ON f.dim_account_id = a.dim_account_id GROUP BY a.acc_currency_code"
+    )
+)
+
+FUND_MOVEMENT_BY_MONTH_SQL = (
+    _q(
+        f"SELECT d.year, d.month, {_flows('f.available_balance_delta')} FROM fact_transactions f "
+        "JOIN dim_dates d ON f.dim_date_id = d.dim_date_id GROUP BY d.year, d.month"
+    )
+)
+
+DAILY_NET_CHANGE_SQL = (
+    _q(
+        "SELECT dim_account_id, CAST(event_date AS DATE) AS event_day, "
+        "CAST(sum(available_balance_delta) AS DECIMAL(28,2)) AS balance_delta, count(*) AS fact_count "
+        "FROM dated GROUP BY 1, 2"
+    )
+)
+
+ACCOUNT_ACTIVITY_SPAN_SQL = (
+    _q(
+        "SELECT f.dim_account_id, min(d.event_date) AS first_event, max(d.event_date) AS latest_event, "
+        "CAST(min(d.event_date) AS DATE) AS first_day, CAST(max(d.event_date) AS DATE) AS last_day, "
+        "count(*) AS fact_count FROM fact_transactions f JOIN dim_dates d ON f.dim_date_id = d.dim_date_id "
+        "GROUP BY f.dim_account_id"
+    )
+)
+
+ACCOUNT_DAY_SPINE_SQL = _q("SELECT dim_account_id, balance_date FROM spine")
+
+EVENT_GAPS_SQL = (
+    _q(
+        "SELECT dim_account_id, event_date, lag(event_date) OVER w AS prev_event_date, "
+        "event_date - lag(event_date) OVER w AS gap FROM dated "
+        "WINDOW w AS (PARTITION BY dim_account_id ORDER BY event_date, transaction_id)"
+    )
+)
+
+BALANCES_AS_OF_SQL = (
+    _q(
+        f"SELECT dim_account_id, least(DATE '{CUTOFF_DAY}', max(day)) AS balance_date, "
+        f"CAST(coalesce(sum(delta) FILTER (WHERE day <= DATE '{CUTOFF_DAY}'), 0) AS DECIMAL(38,2)) AS closing_balance "
+        f"FROM daily GROUP BY dim_account_id HAVING min(day) <= DATE '{CUTOFF_DAY}'"
+    )
+)
+
+BALANCE_DRIFT_SQL = _drift_sql()
+
+INCREMENTAL_LOAD_SQL = _incremental_sql()
+
+CLEAN_LEDGER_SQL = _q(f"SELECT {_ledger_cols()} FROM ledger")
+
+PARSE_MIXED_TIMESTAMPS_SQL = (
+    _q(
+        f"SELECT raw_text, {timestamp_sql('raw_text')} AS parsed FROM (SELECT DISTINCT unnest([birth_date, registration_date, balance_event_date]) AS raw_text FROM raw) WHERE raw_text IS NOT NULL"
+    )
+)
+
+PARSE_LOCALE_AMOUNTS_SQL = (
+    _q(
+        f"SELECT raw_text, {amount_sql('raw_text')} AS amount FROM (SELECT DISTINCT unnest([available_balance_delta, available_balance]) AS raw_text FROM raw) WHERE raw_text IS NOT NULL"
+    )
+)
+
+CLIENT_KEYS_SQL = (
+    _q(
+        "SELECT account_holder, client_id, first_src_row, row_count FROM "
+        "(SELECT client_name AS account_holder, row_number() OVER (ORDER BY min(src_row)) AS client_id, "
+        "min(src_row) AS first_src_row, count(*) AS row_count FROM raw GROUP BY client_name)"
+    )
+)
+
+DIM_CLIENTS_SQL = _q("SELECT * FROM dim_clients")
+
+DIM_ACCOUNTS_SQL = _q("SELECT * FROM dim_accounts")
+
+DIM_ADDRESSES_SQL = _q("SELECT * FROM dim_addresses")
+
+DIM_DATES_SQL = _q("SELECT * FROM dim_dates")
+
+FACT_TRANSACTIONS_SQL = _q("SELECT * FROM fact_transactions")
+
+FACT_REVERSE_SOURCE_SQL = _q("SELECT * FROM fact_reverse")
+
+PROFILE_DISTINCT_VALUES_SQL = _q(_distinct_values())
+
+GROUP_EVENT_COUNTS_SQL = (
+    _q(
+        "SELECT substring, client_name, birth_date, registration_date, count(*) AS row_count FROM raw "
+        "WHERE substring IS NOT NULL AND client_name IS NOT NULL AND birth_date IS NOT NULL "
+        "AND registration_date IS NOT NULL GROUP BY 1, 2, 3, 4"
+    )
+)
+
+FIRST_EVENT_BEFORE_REGISTRATION_SQL = (
+    _q(
+        "SELECT account_id, client_id, registration_date, first_event, first_event_interval FROM first_events "
+        "WHERE first_event < registration_date"
+    )
+)
+
+ACCOUNT_ENGAGEMENT_SQL = (
+    _q(
+        "SELECT r.dim_account_id, r.account_id, r.client_id, fe.first_event_interval, l.max_inactivity_time, "
+        "r.days_since_latest_activity, r.inactivity_rank FROM ranked r "
+        "JOIN first_events fe ON r.dim_account_id = fe.dim_account_id "
+        "LEFT JOIN longest l ON r.dim_account_id = l.dim_account_id"
+    )
+)
+
+CLIENT_HISTORY_SQL = (
+    _q(
+        "SELECT src_row, registration_date, balance_event_date, available_balance, available_balance_delta "
+        "FROM ledger WHERE account_holder = (SELECT account_holder FROM ledger ORDER BY src_row LIMIT 1)"
+    )
+)
+
+CLIENT_FACTS_SQL = _q("SELECT * FROM fact_transactions WHERE client_id = 1")
+
+LEDGER_HEAD_SQL = _q(f"SELECT {_ledger_cols()} FROM ledger ORDER BY src_row LIMIT 20")
+
+HEAD_THEN_SORT_SQL = (
+    _q(
+        "SELECT CAST(row_number() OVER (ORDER BY balance_event_date NULLS LAST, src_row) AS INTEGER) AS position, "
+        "src_row, account_id, account_holder, balance_event_date, available_balance_delta "
+        "FROM (SELECT * FROM ledger ORDER BY src_row LIMIT 20)"
+    )
+)
+
+CHECK_OPENING_BALANCES_SQL = (
+    _q(
+        "SELECT 'unknown_account' AS kind, account_id FROM opening_balances "
+        "WHERE account_id NOT IN (SELECT account_id FROM dim_accounts WHERE account_id IS NOT NULL) "
+        "UNION ALL SELECT 'missing_opening', account_id FROM (SELECT DISTINCT account_id FROM dim_accounts) "
+        "WHERE account_id NOT IN (SELECT account_id FROM opening_balances) "
+        "UNION ALL SELECT 'null_opening', account_id FROM opening_balances WHERE opening_balance IS NULL "
+        "AND account_id IN (SELECT account_id FROM dim_accounts)"
+    )
+)
+
+CHECK_PRIMARY_KEY_SQL = _q(_pk_rows())
+
+CHECK_FOREIGN_KEY_SQL = _q(_fk_rows())
+
+CHECK_COLUMN_LIMITS_SQL = _q(_limit_rows())
+
+CHECK_CLIENT_IDENTITY_SQL = (
+    _q(
+        "SELECT client_id, min(name) AS name, count(*) AS tuple_count FROM dim_clients "
+        "GROUP BY client_id HAVING count(*) > 1"
+    )
+)
+
+CHECK_ACCOUNT_FANOUT_SQL = (
+    _q(
+        "SELECT a.account_id, a.tuple_count, (SELECT count(*) FROM ledger l WHERE l.account_id = a.account_id) AS ledger_rows "
+        "FROM (SELECT account_id, count(*) AS tuple_count FROM dim_accounts GROUP BY account_id HAVING count(*) > 1) a"
+    )
+)
+
+KPI_FIRST_EVENT_INTERVAL_SQL = (
+    _q(
+        "SELECT account_id, client_id, registration_date, first_event, first_event_interval FROM first_events "
+        "ORDER BY first_event_interval NULLS LAST"
+    )
+)
+
+KPI_FUND_MOVEMENT_SQL = _q(f"SELECT {_flows('available_balance_delta')} FROM fact_transactions")
+
+KPI_LONGEST_INACTIVITY_SQL = (
+    _q(
+        "SELECT dim_account_id, max_inactivity_time FROM longest ORDER BY max_inactivity_time NULLS LAST"
+    )
+)
+
+VALIDATE_RAW_LEDGER_SQL = _q(_unparsed())
+
+DUPLICATE_RAW_ROWS_SQL = (
+    "SELECT min(src_row) AS first_src_row, count(*) AS copies FROM ledger_events GROUP BY "
+        + ", ".join(RAW_COLUMNS)
+        + " HAVING count(*) > 1"
+)
+
+PROFILE_SHAPE_SQL = (
+    "SELECT 'ledger_events' AS table_name, count(*) AS row_count, 21 AS column_count FROM ledger_events "
+        "UNION ALL SELECT 'ledger_lines', count(*), 4 FROM ledger_lines "
+        "UNION ALL SELECT 'opening_balances', count(*), 2 FROM opening_balances"
+)
+
+PROFILE_COLUMNS_SQL = (
+    _q(
+        _profile_columns(
+            "raw", [("src_row", "bigint"), ("delivered_at", "timestamp_ntz")] + [(c, "string") for c in RAW_COLUMNS]
+        )
+    )
+)
+
+PROFILE_CLEAN_COLUMNS_SQL = (
+    _q(
+        _profile_columns(
+            "ledger",
+            [
+                ("src_row", "bigint"), ("account_id", "string"), ("account_holder", "string"),
+                ("birth_date", "timestamp_ntz"), ("email", "string"), ("phone_number", "string"),
+                ("is_active", "boolean"), ("preferred_contact_method", "string"), ("customer_segment", "string"),
+                ("marketing_opt_in", "boolean"), ("address", "string"), ("city", "string"),
+                ("state_province", "string"), ("zip_code", "string"), ("country", "string"),
+                ("registration_date", "timestamp_ntz"), ("acc_currency_code", "string"),
+                ("balance_event_date", "timestamp_ntz"), ("available_balance_delta", "decimal(18,2)"),
+                ("available_balance", "decimal(18,2)"), ("client_id", "bigint"),
+            ],
+        )
+    )
+)
+
+PROFILE_DISTINCT_COUNTS_SQL = _q(_distinct_counts())
+
+WAREHOUSE_BUILD_SQL = _q(_check_report())
+
+WAREHOUSE_BUILD_LENIENT_SQL = _q(_counts(_SIX))
+
+WAREHOUSE_RERUN_SQL = (
+    _q(
+        "SELECT table_name, row_count FROM (" + _counts(_SIX) + ")"
+    )
+)
+
+TABLE_APPEND_SQL = _q(_append_status())
+
+JDBC_APPEND_SQL = _q(_append_status())
+
+STREAM_CLEAN_LEDGER_SQL = (
+    _q(
+        "SELECT src_row, delivered_at, account_id, account_holder, birth_date, email, phone_number, is_active, "
+        "preferred_contact_method, customer_segment, marketing_opt_in, address, city, state_province, zip_code, "
+        "country, registration_date, acc_currency_code, balance_event_date, available_balance_delta, "
+        "available_balance FROM typed"
+    )
+)
+
+STREAM_DAILY_BALANCES_SQL = PREFIX + _stream_daily()
+
+STREAM_FUND_MOVEMENT_SQL = (
+    _q(
+        f"SELECT CAST(balance_event_date AS DATE) AS event_day, {_flows('available_balance_delta')} "
+        "FROM typed GROUP BY 1"
+    )
+)
+
+# Job name -> the SQL that states what the job returns.
+JOB_SQL = {
+    "kpi_latest_inactivity": KPI_LATEST_INACTIVITY_SQL,
+    "daily_balances": DAILY_BALANCES_SQL,
+    "materialize_view": MATERIALIZE_VIEW_SQL,
+    "daily_balances_with_opening": DAILY_BALANCES_WITH_OPENING_SQL,
+    "fund_movement_by_currency": FUND_MOVEMENT_BY_CURRENCY_SQL,
+    "fund_movement_by_month": FUND_MOVEMENT_BY_MONTH_SQL,
+    "daily_net_change": DAILY_NET_CHANGE_SQL,
+    "account_activity_span": ACCOUNT_ACTIVITY_SPAN_SQL,
+    "account_day_spine": ACCOUNT_DAY_SPINE_SQL,
+    "event_gaps": EVENT_GAPS_SQL,
+    "balances_as_of": BALANCES_AS_OF_SQL,
+    "balance_drift": BALANCE_DRIFT_SQL,
+    "incremental_load": INCREMENTAL_LOAD_SQL,
+    "clean_ledger": CLEAN_LEDGER_SQL,
+    "parse_mixed_timestamps": PARSE_MIXED_TIMESTAMPS_SQL,
+    "parse_locale_amounts": PARSE_LOCALE_AMOUNTS_SQL,
+    "client_keys": CLIENT_KEYS_SQL,
+    "dim_clients": DIM_CLIENTS_SQL,
+    "dim_accounts": DIM_ACCOUNTS_SQL,
+    "dim_addresses": DIM_ADDRESSES_SQL,
+    "dim_dates": DIM_DATES_SQL,
+    "fact_transactions": FACT_TRANSACTIONS_SQL,
+    "fact_reverse_source": FACT_REVERSE_SOURCE_SQL,
+    "profile_distinct_values": PROFILE_DISTINCT_VALUES_SQL,
+    "group_event_counts": GROUP_EVENT_COUNTS_SQL,
+    "first_event_before_registration": FIRST_EVENT_BEFORE_REGISTRATION_SQL,
+    "account_engagement": ACCOUNT_ENGAGEMENT_SQL,
+    "client_history": CLIENT_HISTORY_SQL,
+    "client_facts": CLIENT_FACTS_SQL,
+    "ledger_head": LEDGER_HEAD_SQL,
+    "head_then_sort": HEAD_THEN_SORT_SQL,
+    "check_opening_balances": CHECK_OPENING_BALANCES_SQL,
+    "check_primary_key": CHECK_PRIMARY_KEY_SQL,
+    "check_foreign_key": CHECK_FOREIGN_KEY_SQL,
+    "check_column_limits": CHECK_COLUMN_LIMITS_SQL,
+    "check_client_identity": CHECK_CLIENT_IDENTITY_SQL,
+    "check_account_fanout": CHECK_ACCOUNT_FANOUT_SQL,
+    "kpi_first_event_interval": KPI_FIRST_EVENT_INTERVAL_SQL,
+    "kpi_fund_movement": KPI_FUND_MOVEMENT_SQL,
+    "kpi_longest_inactivity": KPI_LONGEST_INACTIVITY_SQL,
+    "validate_raw_ledger": VALIDATE_RAW_LEDGER_SQL,
+    "duplicate_raw_rows": DUPLICATE_RAW_ROWS_SQL,
+    "profile_shape": PROFILE_SHAPE_SQL,
+    "profile_columns": PROFILE_COLUMNS_SQL,
+    "profile_clean_columns": PROFILE_CLEAN_COLUMNS_SQL,
+    "profile_distinct_counts": PROFILE_DISTINCT_COUNTS_SQL,
+    "warehouse_build": WAREHOUSE_BUILD_SQL,
+    "warehouse_build_lenient": WAREHOUSE_BUILD_LENIENT_SQL,
+    "warehouse_rerun": WAREHOUSE_RERUN_SQL,
+    "table_append": TABLE_APPEND_SQL,
+    "jdbc_append": JDBC_APPEND_SQL,
+    "stream_clean_ledger": STREAM_CLEAN_LEDGER_SQL,
+    "stream_daily_balances": STREAM_DAILY_BALANCES_SQL,
+    "stream_fund_movement": STREAM_FUND_MOVEMENT_SQL,
+}

@@ -5,12 +5,12 @@ import os
 import pytest
 
 from kontor.plans import jobs
-from kontor.plans.reference_sql import reference_queries
+from kontor.plans.job_sql import JOB_SQL
 from oracle import diff, duck
 
 # Jobs that need files, a database or a stream prepared for them are covered elsewhere.
 PREPARED = {"stream_clean_ledger", "stream_daily_balances", "stream_fund_movement", "jdbc_append", "warehouse_rerun"}
-SQL = reference_queries()
+SQL = JOB_SQL
 NAMES = sorted(n for n in SQL if n not in PREPARED)
 ODD = ["clean_ledger", "dim_accounts", "dim_dates", "fact_transactions", "daily_balances", "kpi_latest_inactivity",
        "kpi_longest_inactivity", "event_gaps", "check_primary_key", "profile_distinct_values"]
