@@ -157,3 +157,27 @@ def read_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
 
 def star_from_tables(tables: dict[str, DataFrame]) -> Star:
     return Star(*[tables[t].select(*columns(t)) for t in STAR_TABLES])
+
+
+def warehouse_reports(spark: SparkSession, database: str, as_of: str | None = None) -> dict[str, DataFrame]:
+    """The KPI and balance reports over a stored warehouse, without rebuilding it.
+
+    Reads the tables written by a warehouse load (``database``) and returns
+    lazily planned reports keyed by name; each reads only the columns it
+    needs from the stored Parquet tables.
+    """
+    from kontor.operators import kpis, timeseries
+
+    t = star_from_tables(read_tables(spark, database))
+    f, d, a = t.fact_transactions, t.dim_dates, t.dim_accounts
+    return {
+        "kpi_first_event_interval": kpis.kpi_first_event_interval(f, d, a),
+        "kpi_fund_movement": kpis.kpi_fund_movement(f),
+        "kpi_longest_inactivity": kpis.kpi_longest_inactivity(f, d),
+        "kpi_latest_inactivity": kpis.kpi_latest_inactivity(f, d, a, as_of),
+        "fund_movement_by_currency": kpis.fund_movement_by_currency(f, a),
+        "fund_movement_by_month": kpis.fund_movement_by_month(f, d),
+        "daily_net_change": timeseries.daily_net_change(f, d),
+        "account_activity_span": timeseries.active_span(f, d),
+        "daily_balances": spark.table(f"{database}.mv_daily_balances"),
+    }

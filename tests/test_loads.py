@@ -90,3 +90,18 @@ def test_incremental_load_keeps_ids_and_numbers_after_the_maxima(spark):
     clients = {r.name: r.client_id for r in spark.table(f"{db}.dim_clients").collect()}
     assert clients == {"Mira Holt": 1, "Jon Vale": 2, "Ada Quill": 3}
     assert spark.table(f"{db}.mv_daily_balances").count() == 11
+
+
+def test_reports_over_stored_tables_match_the_built_ones(spark):
+    from kontor.operators import kpis
+
+    raw = raw_ledger(raw_frame(spark))
+    db = _db(spark)
+    wh.warehouse_build_lenient(raw, db)
+    reports = wh.warehouse_reports(spark, db, "2024-03-10 00:00:00")
+    s = build_star(clean_ledger(raw))
+    built = kpis.kpi_latest_inactivity(s.fact_transactions, s.dim_dates, s.dim_accounts, "2024-03-10 00:00:00")
+    assert sorted(map(tuple, reports["kpi_latest_inactivity"].collect())) == sorted(map(tuple, built.collect()))
+    assert reports["daily_balances"].count() == 11
+    flows = reports["kpi_fund_movement"].first()
+    assert str(flows.positive_flows) == "1454.56"
