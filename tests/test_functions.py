@@ -20,6 +20,7 @@ def _one(spark, values, fn, kind="string"):
 
 
 def test_timestamp_forms(spark):
+    # Made-up timestamp texts in every accepted shape.
     values = [
         "2025-03-04",
         "2025-03-04 10:00",
@@ -46,6 +47,7 @@ def test_timestamp_forms(spark):
 
 
 def test_timestamp_rejects(spark):
+    # Made-up malformed texts: impossible dates, wrong shapes, words.
     values = [
         "2025-02-30 10:00:00",
         "31.04.2025",
@@ -63,6 +65,7 @@ def test_timestamp_rejects(spark):
 
 
 def test_locale_amounts(spark):
+    # Made-up amount texts, some deliberately malformed.
     values = ["-1.234,56", "12.50", "1.000", "0,005", "-0,005", "1,2,3", "12,5o", "--3,00", "EUR 10,00", "+7", None]
     got = _one(spark, values, parse_locale_amount)
     assert got == [
