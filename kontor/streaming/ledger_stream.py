@@ -93,17 +93,75 @@ def start_partial_sums(
     return writer.start()
 
 
+SNAPSHOTS = "_compacted"
+
+
+def _latest_snapshot(spark: SparkSession, log: str) -> int | None:
+    """Highest batch id folded into a snapshot under ``log``, from a listing."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(log.rstrip("/") + "/" + SNAPSHOTS)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("through=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name.split("=", 1)[1]))
+    return max(done) if done else None
+
+
+def fold_partial_sums(spark: SparkSession, log: str, keys: list[str], sums: list[str]) -> DataFrame:
+    """Partial sums folded per key over all batches of a log.
+
+    Reads the latest snapshot (if any) plus only the batches after it; older
+    batch folders are skipped by partition pruning on batch_id, so a long
+    running stream does not re-read its whole history.  Spark ignores the
+    snapshot folder (its name starts with an underscore) when it lists the
+    batch folders.
+    """
+    through = _latest_snapshot(spark, log)
+    parts = spark.read.parquet(log)
+    if through is not None:
+        parts = parts.where(F.col("batch_id") > through).drop("batch_id").unionByName(
+            spark.read.parquet(f"{log.rstrip('/')}/{SNAPSHOTS}/through={through}")
+        )
+    return parts.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def compact_partial_sums(spark: SparkSession, log: str, keys: list[str], sums: list[str], through: int) -> None:
+    """Fold the batches up to ``through`` into one snapshot for later readers.
+
+    The snapshot goes to a new folder, committed by Spark (its _SUCCESS
+    marker tells readers it is whole); batch folders stay untouched.
+    """
+    base = spark.read.parquet(log).where(F.col("batch_id") <= through)
+    previous = _latest_snapshot(spark, log)
+    if previous is not None:
+        base = base.where(F.col("batch_id") > previous).drop("batch_id").unionByName(
+            spark.read.parquet(f"{log.rstrip('/')}/{SNAPSHOTS}/through={previous}")
+        )
+    else:
+        base = base.drop("batch_id")
+    base.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]).write.parquet(
+        f"{log.rstrip('/')}/{SNAPSHOTS}/through={through}"
+    )
+
+
+DAILY_KEYS, DAILY_SUMS = ["account_id", "day"], ["delta", "rows"]
+FLOW_KEYS, FLOW_SUMS = ["event_day"], ["positive_flows", "negative_flows"]
+
+
 def daily_balances_from_log(spark: SparkSession, log: str) -> DataFrame:
     """Gap-filled daily balances per account number from the partial-sum log."""
-    parts = spark.read.parquet(log)
-    daily = parts.groupBy("account_id", "day").agg(F.sum("delta").alias("delta"))
+    daily = fold_partial_sums(spark, log, DAILY_KEYS, DAILY_SUMS).select("account_id", "day", "delta")
     return balances_from_daily(daily, "account_id")
 
 
 def fund_movement_from_log(spark: SparkSession, log: str) -> DataFrame:
     """event_day, positive_flows, negative_flows folded over all batches."""
-    parts = spark.read.parquet(log)
-    return parts.groupBy("event_day").agg(
-        F.sum("positive_flows").cast("decimal(28,2)").alias("positive_flows"),
-        F.sum("negative_flows").cast("decimal(28,2)").alias("negative_flows"),
+    return fold_partial_sums(spark, log, FLOW_KEYS, FLOW_SUMS).select(
+        "event_day",
+        F.col("positive_flows").cast("decimal(28,2)").alias("positive_flows"),
+        F.col("negative_flows").cast("decimal(28,2)").alias("negative_flows"),
     )

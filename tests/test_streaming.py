@@ -51,3 +51,11 @@ def test_streamed_rows_land_once_and_balances_follow_late_rows(spark):
     got = {r.event_day.isoformat(): (str(r.positive_flows), str(r.negative_flows)) for r in ls.fund_movement_from_log(spark, flows).collect()}
     assert got["2024-02-27"] == ("1434.56", "-34.56")
     assert got["2024-03-02"] == ("0.00", "-50.25")
+
+    # Compacting the logs in two steps leaves every answer unchanged.
+    for through in (1, 2):
+        ls.compact_partial_sums(spark, log, ls.DAILY_KEYS, ls.DAILY_SUMS, through)
+        ls.compact_partial_sums(spark, flows, ls.FLOW_KEYS, ls.FLOW_SUMS, through)
+        assert sorted(tuple(r) for r in ls.daily_balances_from_log(spark, log).collect()) == want
+        again = {r.event_day.isoformat(): (str(r.positive_flows), str(r.negative_flows)) for r in ls.fund_movement_from_log(spark, flows).collect()}
+        assert again == got
