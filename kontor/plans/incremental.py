@@ -5,7 +5,7 @@ are numbered after the current maximum in order of their first source row;
 new event timestamps after the current maximum date id, ascending, null
 last.  New facts pair with every account tuple of their account number, old
 or new, and are numbered after the current maximum transaction id.  Then the
-daily-balance table is refreshed from the updated tables.
+daily-balance table is refreshed for the accounts the delivery touched.
 """
 
 from __future__ import annotations
@@ -101,9 +101,27 @@ def load_delivery(spark: SparkSession, raw: DataFrame, database: str) -> None:
     ):
         typed_select(rows, table).write.insertInto(f"{database}.{table}")
 
+    refresh_daily_balances(spark, database, new_facts.select("dim_account_id").distinct())
+
+
+def refresh_daily_balances(spark: SparkSession, database: str, touched: DataFrame | None = None) -> None:
+    """Bring mv_daily_balances up to date after facts were added.
+
+    An account's series depends only on its own facts, so only the accounts
+    in ``touched`` (dim_account_id) are recomputed; the rows of all other
+    accounts are carried over.  Without ``touched`` the whole table is
+    rebuilt.  The new contents are written aside first, then replace the
+    table in one committed write.
+    """
     facts = spark.table(f"{database}.fact_transactions")
     dates = spark.table(f"{database}.dim_dates")
-    materialize_view(materialize(daily_balances(facts, dates), "daily"), database, "mv_daily_balances")
+    if touched is None:
+        series = daily_balances(facts, dates)
+    else:
+        kept = spark.table(f"{database}.mv_daily_balances").join(touched, "dim_account_id", "left_anti")
+        fresh = daily_balances(facts.join(touched, "dim_account_id", "left_semi"), dates)
+        series = kept.unionByName(typed_select(fresh, "mv_daily_balances"))
+    materialize_view(materialize(series, "daily"), database, "mv_daily_balances")
 
 
 def columns_tables() -> list[str]:

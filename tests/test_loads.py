@@ -89,6 +89,10 @@ def test_incremental_load_keeps_ids_and_numbers_after_the_maxima(spark):
     assert {r[1]: r[0] for r in accounts}["A-2"] == 4
     clients = {r.name: r.client_id for r in spark.table(f"{db}.dim_clients").collect()}
     assert clients == {"Mira Holt": 1, "Jon Vale": 2, "Ada Quill": 3}
+    from kontor.operators.timeseries import daily_balances
+
+    full = daily_balances(spark.table(f"{db}.fact_transactions"), spark.table(f"{db}.dim_dates"))
+    assert sorted(map(tuple, spark.table(f"{db}.mv_daily_balances").collect())) == sorted(map(tuple, full.collect()))
     assert spark.table(f"{db}.mv_daily_balances").count() == 11
 
 
