@@ -33,3 +33,14 @@ def test_approximate_counts_within_five_percent(spark, small):
     assert exact.keys() == approx.keys() and len(exact) == 21
     for c, n in exact.items():
         assert abs(approx[c] - n) <= 0.05 * n, (c, n, approx[c])
+
+
+@pytest.mark.parametrize("name", ["fact_transactions", "kpi_latest_inactivity", "event_gaps", "balance_drift", "dim_accounts"])
+def test_single_partition_exchanges_only_carry_counts(spark, small, name):
+    df = getattr(jobs, name)(spark, small)
+    df.write.format("noop").mode("overwrite").save()
+    lines = _plan(df).split("\n")
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            below = " ".join(lines[i + 1 : i + 4])
+            assert "count(" in below or "_n" in below, "\n".join(lines[i : i + 4])
