@@ -4,11 +4,11 @@ A byte goes when it lies in a string of 50 bytes that also starts in a
 document with a smaller doc_id.  The corpus is cut so that equal strings
 always meet in one task:
 
-* every string of 50 bytes holds anchors, its 24-byte pieces with the smallest
+* every string of 50 bytes holds anchors, its 20-byte pieces with the smallest
   hash; equal strings hold equal anchors at equal places;
 * anchors that occur in one document only cannot lie in a repeat, and go;
 * around each other anchor, the stretch that covers its strings is cut out.
-  Equal stretches are combined before they move, with their smallest doc_id;
+  Of equal stretches in one slice of documents only the earliest one moves;
 * the distinct stretches of an anchor go into a run-length compressed text
   index, and matching statistics tell which strings an earlier document has.
 
@@ -29,7 +29,7 @@ from kontor.llm.pieces import text_slices
 from kontor.llm.run_index import RunIndex
 from kontor.llm.tables import read_table, written
 
-LENGTH, ANCHOR = 50, 24
+LENGTH, ANCHOR = 50, 20
 #: Bytes of stretches that one index holds at least, unless the task has no more.
 INDEX_BYTES = 1_000_000
 
@@ -43,13 +43,17 @@ def _reach(values: np.ndarray, width: int, pick) -> np.ndarray:
     return out
 
 
-def anchors(texts: list[bytes], length: int = LENGTH, size: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash, text number and byte position of all anchors: in each string of ``length`` bytes, the least ``size``-byte hashes."""
+def anchors(texts: list[bytes], length: int = LENGTH, size: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All anchors: in each string of ``length`` bytes, the pieces of ``size`` bytes with the least hash.
+
+    Returns each anchor's hash, its text's number, and where the first and the
+    last string begin in which it is the least.
+    """
     sizes = np.array([len(t) for t in texts], np.int64)
     ends = np.cumsum(sizes)
     data = np.frombuffer(b"".join(texts), np.uint8)
     if len(data) < length:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * _powers(STEP, len(data)), dtype=np.uint64)])
     hashes = _mixed((sums[size:] - sums[:-size]) * _powers(INVERSE, len(data) - size + 1))
     width = length - size + 1
@@ -59,7 +63,14 @@ def anchors(texts: list[bytes], length: int = LENGTH, size: int = ANCHOR) -> tup
     highest = _reach(np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)]), width, np.maximum)
     at = np.flatnonzero((highest == hashes) & (hashes > 0))
     number = np.searchsorted(ends, at, "right")
-    return hashes[at], number, at - (ends - sizes)[number]
+    first, last = np.full(len(at), len(data)), np.zeros(len(at), np.int64)
+    for back in range(width):
+        begin = at - back
+        own = (begin >= 0) & (begin < len(least)) & (least[np.clip(begin, 0, len(least) - 1)] == hashes[at])
+        first[own] = begin[own]
+        last = np.where(own, np.maximum(last, begin), last)
+    offset = (ends - sizes)[number]
+    return hashes[at], number, first - offset, last - offset
 
 
 def _slices(batches: Iterator[pa.RecordBatch]):
@@ -71,7 +82,7 @@ def _slices(batches: Iterator[pa.RecordBatch]):
 def _anchor_rows(documents: DataFrame) -> DataFrame:
     def found(batches):
         for part, texts in _slices(batches):
-            hashes, number, _ = anchors(texts)
+            hashes, number, _, _ = anchors(texts)
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
             rows = np.unique(np.stack([hashes.view(np.int64), ids[number]]), axis=1) if len(hashes) else np.zeros((2, 0), np.int64)
             yield pa.RecordBatch.from_pydict({"anchor": pa.array(rows[0], pa.int64()), "doc_id": pa.array(rows[1], pa.int64())})
@@ -79,57 +90,80 @@ def _anchor_rows(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(found, "anchor long, doc_id long")
 
 
+MARKS = "doc_id long, first long, last long"
+STRETCH = "anchor long, " + MARKS + ", stretch binary"
+
+
 def _stretches(documents: DataFrame) -> DataFrame:
-    """anchor, doc_id, start and stretch for each of a document's ``shared`` anchors."""
+    """The stretch around each of a document's ``shared`` anchors, with the first and last string in it.
+
+    If an earlier document of the slice has the same stretch, all its strings
+    are known to be repeats: the bytes are left out and the row goes its own way.
+    """
 
     def cut(batches):
         for part, texts in _slices(batches):
-            hashes, number, at = anchors(texts)
-            shared = part.column("shared")
-            wanted = [shared[i].values.to_numpy() for i in range(len(texts))]
-            keep = np.zeros(len(at), bool)
+            hashes, number, first, last = anchors(texts)
+            shared, keys = part.column("shared"), hashes.view(np.int64)
             bounds = np.searchsorted(number, np.arange(len(texts) + 1))
-            for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
-                keep[a:b] = np.isin(hashes[a:b].view(np.int64), wanted[i])
+            keep = np.concatenate([np.isin(keys[a:b], shared[i].values.to_numpy()) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))])
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-            number, at, hashes = number[keep], at[keep], hashes[keep]
-            start = np.maximum(at - (LENGTH - ANCHOR), 0)
-            yield pa.RecordBatch.from_pydict({
-                "anchor": pa.array(hashes.view(np.int64)), "doc_id": pa.array(ids[number], pa.int64()), "start": pa.array(start, pa.int64()),
-                "stretch": pa.array([texts[i][s : p + LENGTH] for i, s, p in zip(number, start, at)], pa.binary()),
-            })
-
-    return documents.mapInArrow(cut, "anchor long, doc_id long, start long, stretch binary")
-
-
-def _earliest(distinct: DataFrame) -> DataFrame:
-    """For each distinct stretch (anchor, stretch, first) the smallest doc_id that has each of its strings of 50 bytes."""
-
-    def indexed(rows: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
-        texts = [r[1] for r in rows]
-        index = RunIndex(texts, LENGTH)
-        owner = np.repeat(np.array([r[2] for r in rows], np.int64), [len(t) + 1 for t in texts])
-        least = index.least_of_equal(owner)
-        lengths, places = index.matching_statistics(texts)
-        earliest = [least[p[: max(0, len(t) - LENGTH + 1)]] for t, p in zip(texts, places)]
-        assert all((row[: max(0, len(t) - LENGTH + 1)] == LENGTH).all() for t, row in zip(texts, lengths))
-        return pa.RecordBatch.from_pydict({
-            "anchor": pa.array([r[0] for r in rows], pa.int64()), "stretch": pa.array(texts, pa.binary()), "earliest": pa.array(earliest, pa.list_(pa.int64())),
-        })
-
+            keys, number, first, last = keys[keep], number[keep], first[keep], last[keep]
+            owner: dict[bytes, int] = {}
+            order = np.argsort(ids[number], kind="stable")
+            bytes_of: list[bytes | None] = [None] * len(order)
+            for k in order.tolist():
+                stretch = texts[number[k]][first[k] : last[k] + LENGTH]
+                if owner.setdefault(stretch, ids[number[k]]) == ids[number[k]]:
+                    bytes_of[k] = stretch
+            known = np.array([b is None for b in bytes_of], bool)
+            yield pa.RecordBatch.from_arrays([
+                pa.array(np.where(known, ids[number], keys), pa.int64()), pa.array(ids[number], pa.int64()),
+                pa.array(first, pa.int64()), pa.array(last, pa.int64()), pa.array(bytes_of, pa.binary()),
+            ], names=["anchor", "doc_id", "first", "last", "stretch"])
+
+    return documents.mapInArrow(cut, STRETCH)
+
+
+def _repeated_strings(rows: list[tuple[int, int, int, int, bytes]]) -> list[tuple[int, int, int]]:
+    """doc_id and first and last start of each run of strings that a smaller doc_id has too."""
+    texts = list(dict.fromkeys(r[4] for r in rows))
+    owner = dict.fromkeys(texts, 1 << 62)
+    for _, doc_id, _, _, text in rows:
+        owner[text] = min(owner[text], doc_id)
+    index = RunIndex(texts, LENGTH)
+    least = index.least_of_equal(np.repeat(np.array(list(owner.values()), np.int64), [len(t) + 1 for t in texts]))
+    lengths, places = index.matching_statistics(texts)
+    earliest = {t: least[p[: len(t) - LENGTH + 1]] for t, m, p in zip(texts, lengths, places)}
+    found = []
+    for _, doc_id, first, _, text in rows:
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], earliest[text] < doc_id, [False]]).astype(np.int8)))
+        found += [(doc_id, first + a, first + b - 1) for a, b in edges.reshape(-1, 2).tolist()]
+    return found
+
+
+def _marks(stretches: DataFrame) -> DataFrame:
     def grouped(batches):
         held, size = [], 0
+
+        def flush():
+            found = _repeated_strings(held) if held else []
+            return pa.RecordBatch.from_arrays([pa.array([r[k] for r in found], pa.int64()) for k in range(3)], names=["doc_id", "first", "last"])
+
         for batch in batches:
-            for row in zip(*(batch.column(c).to_pylist() for c in ("anchor", "stretch", "first"))):
+            known = batch.column("stretch").is_null()
+            yield pa.RecordBatch.from_arrays([batch.column(c).filter(known) for c in ("doc_id", "first", "last")], names=["doc_id", "first", "last"])
+            for row in zip(*(column.to_pylist() for column in batch.columns)):
+                if row[4] is None:
+                    continue
                 if size >= INDEX_BYTES and row[0] != held[-1][0]:  # an anchor's stretches stay together
-                    yield indexed(held)
+                    yield flush()
                     held, size = [], 0
                 held.append(row)
-                size += len(row[1])
-        if held:
-            yield indexed(held)
+                size += len(row[4])
+        yield flush()
 
-    return distinct.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(grouped, "anchor long, stretch binary, earliest array<long>")
+    return stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(grouped, MARKS)
 
 
 def remove_repeats(documents: DataFrame, as_bytes: bool = False) -> DataFrame:
@@ -142,48 +176,42 @@ def remove_repeats(documents: DataFrame, as_bytes: bool = False) -> DataFrame:
     text is empty.  Of rows with the same doc_id none is earlier than the
     others.  A row with a null doc_id is kept whole and is earlier than none.
     """
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
-    digests = docs.select("doc_id", F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"), F.octet_length("text").alias("size")).where(F.col("size") >= LENGTH)
-    firsts = digests.groupBy("one", "two", "size").agg(F.min("doc_id").alias("first"))
-    copies = written(digests.join(firsts, ["one", "two", "size"]).where("first < doc_id").select("doc_id", "one", "two"), "copies")
-    others = docs.join(copies.select("doc_id").distinct(), "doc_id", "left_anti")
+    kept = documents.drop("kept", "_marks", "_whole")
+    docs = kept.where("doc_id is not null")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0))
+    digests = texts.select("doc_id", F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"), size.alias("size")).where(F.col("size") >= LENGTH)
+    firsts = digests.groupBy("one", "two", "size").agg(F.min("doc_id").alias("first_copy"))
+    copies = written(digests.join(firsts, ["one", "two", "size"]).where("first_copy < doc_id").select("doc_id").distinct(), "copies")
 
     same = Window.partitionBy("anchor")
-    occurring = _anchor_rows(others).select("*", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
+    occurring = _anchor_rows(texts.join(copies, "doc_id", "left_anti")).select("*", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
     shared = occurring.where("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
-    stretches = written(_stretches(others.join(shared, "doc_id").select("doc_id", "text", "shared")), "stretches")
-    earliest = _earliest(stretches.groupBy("anchor", "stretch").agg(F.min("doc_id").alias("first")))
-    repeated = stretches.join(earliest, ["anchor", "stretch"]).select(
-        "doc_id", F.filter(F.transform("earliest", lambda e, i: F.when(e < F.col("doc_id"), F.col("start") + i)), lambda at: at.isNotNull()).alias("at")
-    ).where(F.size("at") > 0)
-    marks = repeated.groupBy("doc_id").agg(F.flatten(F.collect_list("at")).alias("at"), F.lit(False).alias("whole"))
-    marks = marks.union(copies.groupBy("doc_id").agg(F.array().cast("array<long>").alias("at"), F.lit(True).alias("whole")))
-
-    kept = documents.drop("kept", "_at", "_whole")
-    joined = kept.join(marks.select(F.col("doc_id").alias("_doc"), F.col("at").alias("_at"), F.col("whole").alias("_whole")), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    marks = _marks(_stretches(texts.join(shared, "doc_id"))).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_marks"), F.lit(False).alias("_whole"))
+    marks = marks.union(copies.select("doc_id", F.lit(None), F.lit(True)))
+
+    marked = docs.join(marks.withColumnRenamed("doc_id", "_doc"), F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
+    joined = marked.unionByName(kept.where("doc_id is null"), allowMissingColumns=True)
     out = kept.select(*[c for c in kept.columns if c != "text"], F.lit(None).cast(f"struct<text:{'binary' if as_bytes else 'string'},n_bytes:long,n_removed:long,n_spans:long>").alias("kept")).schema
 
     def cleaned(batches):
         kind = pa.struct([("text", pa.binary() if as_bytes else pa.string()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
         for batch in batches:
-            rows = [_without(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("text", "_at", "_whole")))]
+            rows = [_without(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("text", "_marks", "_whole")))]
             if not as_bytes:
                 rows = [row | {"text": row["text"].decode("utf-8", "ignore")} for row in rows]
-            names = [n for n in batch.schema.names if n not in ("text", "_at", "_whole")]
+            names = [n for n in batch.schema.names if n not in ("text", "_marks", "_whole")]
             yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(rows, kind)], names=[*names, "kept"])
 
     return joined.mapInArrow(cleaned, out)
 
 
-def _without(text: str | None, at: list[int] | None, whole: bool | None) -> dict:
-    """What is left of a text without the 50 bytes from each place in ``at``."""
+def _without(text: str | None, marks: list[dict] | None, whole: bool | None) -> dict:
+    """What is left of a text without the strings that begin from ``first`` to ``last`` of each mark."""
     data = np.frombuffer((text or "").encode(), np.uint8)
     gone = np.full(len(data), bool(whole))
-    if at:
-        edges = np.zeros(len(data) + 1, np.int64)
-        np.add.at(edges, np.unique(at), 1)
-        np.add.at(edges, np.unique(at) + LENGTH, -1)
-        gone |= np.cumsum(edges)[:-1] > 0
+    for mark in marks or ():
+        gone[mark["first"] : mark["last"] + LENGTH] = True
     spans = int(np.count_nonzero(gone & ~np.concatenate([[False], gone[:-1]]))) if len(gone) else 0
     return {"text": data[~gone].tobytes(), "n_bytes": len(data), "n_removed": int(gone.sum()), "n_spans": spans}
 
