@@ -168,9 +168,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             left = written(grouped.join(mixed, "bucket"), "apart")
             other = left.select("bucket", F.col("id").alias("b"), F.col("group").alias("other"))
             pairs = left.join(other, "bucket").where("id < b and group != other").select(F.col("id").alias("a"), "b")
-        found = _linked(pairs.distinct(), sets, percent)
-        links = written(found if links is None else links.union(found), "links")
-        groups = components(links)
+        found = written(_linked(pairs.distinct(), sets, percent), "links")
+        if not found.isEmpty():
+            links = found if links is None else links.union(found)
+            groups = components(links)
     named = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select("key", F.coalesce("group", "id").alias("component"))
     return all_rows.select("doc_id", "n_shingles", "key").join(named, "key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id")

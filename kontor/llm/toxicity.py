@@ -115,7 +115,9 @@ def fit_toxicity(labelled: DataFrame, rows: int = SAMPLE, passes: int = 80) -> T
     stretches: tuple[list, list] = ([], [])
     for words, label in zip(texts, toxic):
         tags = [int(label and (w in marks or len(w) > 4 and w[:4] + "*" in marks)) for w in words]
-        for i in range(0, len(words) - STRETCH + 1, STRETCH):
+        rest = -len(words) % STRETCH
+        words, tags = words + [""] * rest, tags + [0] * rest
+        for i in range(0, len(words), STRETCH):
             part = tags[i : i + STRETCH]
             if label == 0 or any(part):
                 stretches[max(part)].append((words[i : i + STRETCH], part))
