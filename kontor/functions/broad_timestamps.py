@@ -11,19 +11,18 @@ and Spark's date constructors, so it stays inside the JVM.
 
 from __future__ import annotations
 
+import calendar
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from kontor.functions.cleaning import parse_mixed_timestamp
 
-# Month-name prefixes in calendar order ('jan' is month 1).
-MONTH_PREFIXES = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
-
 _TIME = r"(?:[ T]+(\d{1,2}):(\d{1,2})(?::(\d{1,2})(?:\.(\d{1,9}))?)?\s*([AaPp][Mm])?)?\s*Z?"
-YEAR_FIRST = rf"^(\d{{4}})[-/.](\d{{1,2}})[-/.](\d{{1,2}}){_TIME}$"
-YEAR_LAST = rf"^(\d{{1,2}})[-/.](\d{{1,2}})[-/.](\d{{4}}){_TIME}$"
-DAY_MONTH_NAME = rf"^(\d{{1,2}})[ -]([A-Za-z]{{3,9}})\.?[ -,]*(\d{{4}}){_TIME}$"
-MONTH_NAME_DAY = rf"^([A-Za-z]{{3,9}})\.? (\d{{1,2}}),? (\d{{4}}){_TIME}$"
+YEAR_FIRST = rf"^(\d{{4}})[-/.](\d{{1,2}})[-/.](\d{{1,2}}){_TIME}\z"
+YEAR_LAST = rf"^(\d{{1,2}})[-/.](\d{{1,2}})[-/.](\d{{4}}){_TIME}\z"
+DAY_MONTH_NAME = rf"^(\d{{1,2}})[ -]([A-Za-z]{{3,9}})\.?[ -,]*(\d{{4}}){_TIME}\z"
+MONTH_NAME_DAY = rf"^([A-Za-z]{{3,9}})\.? (\d{{1,2}}),? (\d{{4}}){_TIME}\z"
 
 
 def _g(s: Column, pattern: str, i: int) -> Column:
@@ -49,9 +48,13 @@ def _time_parts(s: Column, pattern: str, first: int):
 
 
 def _month_number(name: Column) -> Column:
-    prefix = F.lower(F.substring(name, 1, 3))
-    pos = F.array_position(F.array(*[F.lit(m) for m in MONTH_PREFIXES]), prefix)
-    return F.when(pos > 0, pos.cast("int"))
+    """1 to 12 for an English month name or its first three letters (also Sept); else null."""
+    full = [calendar.month_name[m].lower() for m in range(1, 13)]
+    low = F.lower(name)
+    month = F.when(low == "sept", F.lit(9))
+    for number, whole in enumerate(full, 1):
+        month = month.when(low.isin(whole, whole[:3]), F.lit(number))
+    return month
 
 
 def parse_any_timestamp(s: Column) -> Column:
@@ -107,11 +110,14 @@ def parse_any_timestamp(s: Column) -> Column:
 
 
 def timestamp_form(s: Column) -> Column:
-    """Which reading applies: 'fixed', 'year_first', 'year_last', 'month_name' or 'unreadable'."""
+    """Which reading applies: 'fixed', 'year_first', 'year_last', 'month_name' or 'unreadable'.
+
+    Text that has a form but names no real moment, such as 31 April, is unreadable.
+    """
     return (
         F.when(parse_mixed_timestamp(s).isNotNull(), F.lit("fixed"))
+        .when(parse_any_timestamp(s).isNull(), F.lit("unreadable"))
         .when(s.rlike(YEAR_FIRST), F.lit("year_first"))
         .when(s.rlike(YEAR_LAST), F.lit("year_last"))
-        .when(s.rlike(DAY_MONTH_NAME) | s.rlike(MONTH_NAME_DAY), F.lit("month_name"))
-        .otherwise(F.lit("unreadable"))
+        .otherwise(F.lit("month_name"))
     )

@@ -18,11 +18,11 @@ _TIME = r"\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
 # digits, the year four; the time is HH:mm, HH:mm:ss or HH:mm:ss.fraction.
 TIMESTAMP_SHAPE = (
     rf"^(?:\d{{4}}-\d{{2}}-\d{{2}}(?:[ T]{_TIME})?"
-    rf"|(?:\d{{4}}/\d{{2}}/\d{{2}}|\d{{2}}/\d{{2}}/\d{{4}})(?: {_TIME})?)$"
+    rf"|(?:\d{{4}}/\d{{2}}/\d{{2}}|\d{{2}}/\d{{2}}/\d{{4}})(?: {_TIME})?)\z"
 )
 
 # An optionally signed decimal number, after the locale separators are swapped.
-DECIMAL_SHAPE = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
+DECIMAL_SHAPE = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 
 def null_tokens_to_null(c: Column, tokens: list[str] | None = None) -> Column:

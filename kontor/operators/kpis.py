@@ -14,7 +14,7 @@ from kontor.operators.timeseries import event_extremes, event_gaps
 from kontor.schemas import AMOUNT_TYPE
 
 
-def first_events(facts: DataFrame, dates: DataFrame, accounts: DataFrame) -> DataFrame:
+def first_events(facts: DataFrame, dates: DataFrame | None, accounts: DataFrame) -> DataFrame:
     """Per account with facts: dim_account_id, account_id, client_id,
     registration_date, first_event, first_event_interval."""
     first = event_extremes(facts, dates).select("dim_account_id", "first_event")
@@ -28,7 +28,7 @@ def first_events(facts: DataFrame, dates: DataFrame, accounts: DataFrame) -> Dat
     )
 
 
-def kpi_first_event_interval(facts: DataFrame, dates: DataFrame, accounts: DataFrame) -> DataFrame:
+def kpi_first_event_interval(facts: DataFrame, dates: DataFrame | None, accounts: DataFrame) -> DataFrame:
     """Time from registration to the first event per account, shortest first.
 
     A first event before registration gives a negative interval and is kept.
@@ -40,7 +40,7 @@ def kpi_first_event_interval(facts: DataFrame, dates: DataFrame, accounts: DataF
     )
 
 
-def first_event_before_registration(facts: DataFrame, dates: DataFrame, accounts: DataFrame) -> DataFrame:
+def first_event_before_registration(facts: DataFrame, dates: DataFrame | None, accounts: DataFrame) -> DataFrame:
     """Accounts whose first event is strictly earlier than their registration."""
     return (
         first_events(facts, dates, accounts)
@@ -82,15 +82,19 @@ def fund_movement_by_currency(facts: DataFrame, accounts: DataFrame) -> DataFram
     return _roll_up(partial, ["acc_currency_code"])
 
 
-def fund_movement_by_month(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def fund_movement_by_month(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Inflow and outflow per year and month of the event; undated facts form one group."""
+    if "event_date" in facts.columns:
+        months = facts.select(F.year("event_date").alias("year"), F.month("event_date").alias("month"), "available_balance_delta")
+        flows = months.groupBy("year", "month").agg(*_flows(F.col("available_balance_delta")))
+        return _roll_up(flows, ["year", "month"]).select("year", "month", "positive_flows", "negative_flows")
     partial = _partial_flows(facts, "dim_date_id").join(
         dates.select("dim_date_id", "year", "month"), "dim_date_id", "inner"
     )
     return _roll_up(partial, ["year", "month"]).select("year", "month", "positive_flows", "negative_flows")
 
 
-def longest_inactivity(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def longest_inactivity(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """dim_account_id, max_inactivity_time for accounts with two or more facts,
     at least one of them dated; the gap is null when only one is dated."""
     eligible = (
@@ -102,14 +106,14 @@ def longest_inactivity(facts: DataFrame, dates: DataFrame) -> DataFrame:
     return eligible.join(widest, "dim_account_id", "left")
 
 
-def kpi_longest_inactivity(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def kpi_longest_inactivity(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Largest gap between consecutive events per account, smallest first."""
     return longest_inactivity(facts, dates).orderBy(
         F.col("max_inactivity_time").asc_nulls_last(), F.col("dim_account_id")
     )
 
 
-def latest_inactivity(facts: DataFrame, dates: DataFrame, accounts: DataFrame, as_of: str | None = None) -> DataFrame:
+def latest_inactivity(facts: DataFrame, dates: DataFrame | None, accounts: DataFrame, as_of: str | None = None) -> DataFrame:
     """Idle time at ``as_of`` (default: today's midnight) per account with facts, ranked.
 
     days_since_latest_activity is an interval, not whole days, so accounts
@@ -135,7 +139,7 @@ def latest_inactivity(facts: DataFrame, dates: DataFrame, accounts: DataFrame, a
     )
 
 
-def kpi_latest_inactivity(facts: DataFrame, dates: DataFrame, accounts: DataFrame, as_of: str | None = None) -> DataFrame:
+def kpi_latest_inactivity(facts: DataFrame, dates: DataFrame | None, accounts: DataFrame, as_of: str | None = None) -> DataFrame:
     """Time since each account's latest event, ranked with the longest idle first."""
     return (
         latest_inactivity(facts, dates, accounts, as_of)
@@ -144,7 +148,7 @@ def kpi_latest_inactivity(facts: DataFrame, dates: DataFrame, accounts: DataFram
     )
 
 
-def account_engagement(facts: DataFrame, dates: DataFrame, accounts: DataFrame, as_of: str | None = None) -> DataFrame:
+def account_engagement(facts: DataFrame, dates: DataFrame | None, accounts: DataFrame, as_of: str | None = None) -> DataFrame:
     """One row per account with facts combining the four engagement figures."""
     first = first_events(facts, dates, accounts).select("dim_account_id", "first_event_interval")
     gaps = longest_inactivity(facts, dates)

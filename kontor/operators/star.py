@@ -67,6 +67,24 @@ def dim_dates(ledger: DataFrame, time_col: str = "balance_event_date") -> DataFr
     )
 
 
+def event_facts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Facts with their event time instead of a date key, without numbering them.
+
+    For sums and time series, which need no fact numbers: no sort, no join
+    with the dates.  ``transaction_id`` holds the source row, which puts an
+    account's events of one moment in the same order as the numbers would.
+    """
+    acc = accounts.select(F.col("account_id").alias("_acc"), "dim_account_id")
+    return ledger.join(acc, ledger["account_id"].eqNullSafe(acc["_acc"]), "inner").select(
+        F.col("src_row").alias("transaction_id"),
+        F.col("balance_event_date").alias("event_date"),
+        "dim_account_id",
+        "client_id",
+        "available_balance_delta",
+        "available_balance",
+    )
+
+
 FACT_ORDERS = ("chronological", "reverse_source")
 
 

@@ -6,23 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kontor.operators.ordering import with_position, with_running_sum
+from kontor.operators.ordering import with_running_sum
 
 BALANCE_TYPE = "decimal(38,2)"
 
 
-def dated_facts(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def timed_facts(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
+    """``facts`` with their event time; facts that already carry ``event_date`` need no ``dates``."""
+    if "event_date" in facts.columns:
+        return facts
+    return facts.join(dates.select("dim_date_id", "event_date"), "dim_date_id", "left")
+
+
+def dated_facts(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Facts with their event time, undated ones left out.
 
     Returns transaction_id, dim_account_id, event_date, available_balance_delta.
     """
-    d = dates.where(F.col("event_date").isNotNull()).select("dim_date_id", "event_date")
-    return facts.join(d, "dim_date_id", "inner").select(
+    return timed_facts(facts, dates).where(F.col("event_date").isNotNull()).select(
         "transaction_id", "dim_account_id", "event_date", "available_balance_delta"
     )
 
 
-def daily_net_change(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def daily_net_change(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Net change per account and day with events.
 
     balance_delta is the sum of the non-null deltas (null when all are null);
@@ -38,31 +44,24 @@ def daily_net_change(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def event_extremes(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def event_extremes(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Per account with facts: first_event, latest_event (dated facts only), fact_count.
 
-    dim_dates numbers event times ascending, so the earliest and latest dated
-    facts of an account carry its smallest and largest dated keys.  The fact
-    table is therefore aggregated on its own (combining map-side, with no
-    shuffle of fact rows), and only two keys per account meet dim_dates.  The
-    undated key is the one dim_dates row with a null time (at most one row,
-    so it is broadcast).
+    The times themselves are compared, never their keys: a late delivery gives
+    early events high keys.  Stored facts are counted per account and date key
+    before they meet the dates.
     """
-    undated = dates.where(F.col("event_date").isNull()).select("dim_date_id", F.lit(True).alias("_undated"))
-    tagged = facts.select("dim_account_id", "dim_date_id").join(F.broadcast(undated), "dim_date_id", "left")
-    dated_key = F.when(F.col("dim_date_id").isNotNull() & F.col("_undated").isNull(), F.col("dim_date_id"))
-    agg = tagged.groupBy("dim_account_id").agg(
-        F.min(dated_key).alias("_lo"), F.max(dated_key).alias("_hi"), F.count(F.lit(1)).alias("fact_count")
-    )
-    d = dates.select("dim_date_id", "event_date")
-    lo = d.select(F.col("dim_date_id").alias("_lo"), F.col("event_date").alias("first_event"))
-    hi = d.select(F.col("dim_date_id").alias("_hi"), F.col("event_date").alias("latest_event"))
-    return agg.join(lo, "_lo", "left").join(hi, "_hi", "left").select(
-        "dim_account_id", "first_event", "latest_event", "fact_count"
+    if "event_date" in facts.columns:
+        counted = facts.withColumn("_n", F.lit(1))
+    else:
+        keys = facts.groupBy("dim_account_id", "dim_date_id").agg(F.count(F.lit(1)).alias("_n"))
+        counted = timed_facts(keys, dates)
+    return counted.groupBy("dim_account_id").agg(
+        F.min("event_date").alias("first_event"), F.max("event_date").alias("latest_event"), F.sum("_n").alias("fact_count")
     )
 
 
-def active_span(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def active_span(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """First and latest event time and day per account with facts, and its fact count.
 
     Undated facts count in fact_count but not in the times.
@@ -77,7 +76,7 @@ def active_span(facts: DataFrame, dates: DataFrame) -> DataFrame:
     )
 
 
-def day_spine(facts: DataFrame, dates: DataFrame, key: str = "dim_account_id") -> DataFrame:
+def day_spine(facts: DataFrame, dates: DataFrame | None = None, key: str = "dim_account_id") -> DataFrame:
     """One row per account and calendar day from its first to its last event day."""
     span = event_extremes(facts, dates).where(F.col("first_event").isNotNull())
     return span.select(
@@ -125,7 +124,7 @@ def balances_from_daily(daily: DataFrame, key: str, opening: DataFrame | None =
     )
 
 
-def daily_balances(facts: DataFrame, dates: DataFrame, opening: DataFrame | None = None) -> DataFrame:
+def daily_balances(facts: DataFrame, dates: DataFrame | None = None, opening: DataFrame | None = None) -> DataFrame:
     """Starting, net change and closing balance for every day of each account's span.
 
     Only dated facts count; a null delta adds 0 and an idle day changes
@@ -149,7 +148,7 @@ def opening_by_dim_account(accounts: DataFrame, opening_balances: DataFrame) ->
     return accounts.join(ob, accounts["account_id"] == ob["_acc"], "inner").select("dim_account_id", "opening")
 
 
-def balances_as_of(facts: DataFrame, dates: DataFrame, cutoff: str) -> DataFrame:
+def balances_as_of(facts: DataFrame, dates: DataFrame | None, cutoff: str) -> DataFrame:
     """Closing balance at the end of ``cutoff`` (or of the last event day, if earlier).
 
     One aggregate per account: no series is expanded.  Accounts whose first
@@ -169,35 +168,25 @@ def balances_as_of(facts: DataFrame, dates: DataFrame, cutoff: str) -> DataFrame
     )
 
 
-def event_gaps(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def event_gaps(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Each dated fact with the account's previous event time and the gap.
 
-    Facts are numbered in (account, time, transaction_id) order across the
-    cluster; the previous event is the row numbered one lower when it belongs
-    to the same account.  This pairs neighbours with an even self-join on
-    the number, so an account holding a third of all facts is spread over
-    many tasks instead of one window partition.
+    The previous event is looked up inside the account's day; a day's first
+    event follows the last one of the account's previous active day.  A heavy
+    account is thereby split by day.
     """
-    df = dated_facts(facts, dates).select("transaction_id", "dim_account_id", "event_date")
-    numbered = with_position(
-        df, [F.col("dim_account_id").asc(), F.col("event_date").asc(), F.col("transaction_id").asc()], "_p"
-    )
-    prev = numbered.select(
-        (F.col("_p") + 1).alias("_p"),
-        F.col("dim_account_id").alias("_prev_acc"),
-        F.col("event_date").alias("_prev_ts"),
-    )
-    paired = numbered.join(prev, "_p", "left")
-    prev_ts = F.when(F.col("_prev_acc") == F.col("dim_account_id"), F.col("_prev_ts"))
-    return paired.select(
-        "dim_account_id",
-        "event_date",
-        prev_ts.alias("prev_event_date"),
-        (F.col("event_date") - prev_ts).alias("gap"),
+    df = dated_facts(facts, dates).withColumn("_day", F.to_date("event_date"))
+    inside = Window.partitionBy("dim_account_id", "_day").orderBy("event_date", "transaction_id")
+    days = df.groupBy("dim_account_id", "_day").agg(F.max("event_date").alias("_last"))
+    earlier = days.select(
+        "dim_account_id", "_day", F.lag("_last").over(Window.partitionBy("dim_account_id").orderBy("_day")).alias("_before")
     )
+    paired = df.withColumn("_prev", F.lag("event_date").over(inside)).join(earlier, ["dim_account_id", "_day"], "inner")
+    prev = F.coalesce("_prev", "_before")
+    return paired.select("dim_account_id", "event_date", prev.alias("prev_event_date"), (F.col("event_date") - prev).alias("gap"))
 
 
-def balance_drift(facts: DataFrame, dates: DataFrame) -> DataFrame:
+def balance_drift(facts: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """How far the reported balances stray from the account's own changes.
 
     For each dated fact in event order (ties by transaction_id) the implied
@@ -210,8 +199,7 @@ def balance_drift(facts: DataFrame, dates: DataFrame) -> DataFrame:
     The running sum is a segmented scan, so a heavy account is split across
     tasks.
     """
-    d = dates.where(F.col("event_date").isNotNull()).select("dim_date_id", "event_date")
-    rows = facts.join(d, "dim_date_id", "inner").select(
+    rows = timed_facts(facts, dates).where(F.col("event_date").isNotNull()).select(
         "dim_account_id", "event_date", "transaction_id", "available_balance_delta", "available_balance"
     )
     run = with_running_sum(

@@ -11,8 +11,6 @@ from __future__ import annotations
 
 from kontor.schemas import NULL_TOKENS, RAW_COLUMNS, TYPED_COLUMNS
 
-AS_OF = "2026-01-01 00:00:00"
-CUTOFF_DAY = "2025-06-30"
 
 _TOKENS = ", ".join("'" + t.replace("'", "''") + "'" for t in NULL_TOKENS)
 
@@ -125,54 +123,8 @@ fact_reverse AS (
 dated AS (
   SELECT f.transaction_id, f.dim_account_id, d.event_date, f.available_balance_delta
   FROM fact_transactions f JOIN dim_dates d ON f.dim_date_id = d.dim_date_id
-  WHERE d.event_date IS NOT NULL),
-daily AS (
-  SELECT dim_account_id, CAST(event_date AS DATE) AS day,
-         sum(coalesce(available_balance_delta, 0)) AS delta
-  FROM dated GROUP BY 1, 2),
-spine AS (
-  SELECT dim_account_id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS balance_date
-  FROM daily GROUP BY dim_account_id),
-filled AS (
-  SELECT s.dim_account_id, s.balance_date, coalesce(d.delta, 0) AS balance_delta
-  FROM spine s LEFT JOIN daily d ON s.dim_account_id = d.dim_account_id AND s.balance_date = d.day),
-running AS (
-  SELECT dim_account_id, balance_date, balance_delta,
-         sum(balance_delta) OVER (PARTITION BY dim_account_id ORDER BY balance_date
-                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
-  FROM filled),
-daily_balances AS (
-  SELECT dim_account_id, balance_date,
-         CAST(cum - balance_delta AS DECIMAL(38,2)) AS starting_balance,
-         CAST(balance_delta AS DECIMAL(38,2)) AS balance_delta,
-         CAST(cum AS DECIMAL(38,2)) AS closing_balance
-  FROM running),
-first_events AS (
-  SELECT a.dim_account_id, a.account_id, a.client_id, a.registration_date, m.first_event,
-         m.first_event - a.registration_date AS first_event_interval
-  FROM dim_accounts a JOIN (
-    SELECT f.dim_account_id, min(d.event_date) AS first_event
-    FROM fact_transactions f JOIN dim_dates d ON f.dim_date_id = d.dim_date_id
-    GROUP BY f.dim_account_id) m ON a.dim_account_id = m.dim_account_id),
-gaps AS (
-  SELECT dim_account_id, event_date,
-         lag(event_date) OVER (PARTITION BY dim_account_id ORDER BY event_date NULLS LAST, transaction_id) AS prev
-  FROM (SELECT f.transaction_id, f.dim_account_id, d.event_date
-        FROM fact_transactions f JOIN dim_dates d ON f.dim_date_id = d.dim_date_id)),
-longest AS (
-  SELECT dim_account_id, max(event_date - prev) AS max_inactivity_time
-  FROM gaps WHERE prev IS NOT NULL GROUP BY dim_account_id),
-idle AS (
-  SELECT a.dim_account_id, a.account_id, a.client_id,
-         TIMESTAMP '__AS_OF__' - le.latest_event AS days_since_latest_activity
-  FROM dim_accounts a JOIN (
-    SELECT f.dim_account_id, max(d.event_date) AS latest_event
-    FROM fact_transactions f JOIN dim_dates d ON f.dim_date_id = d.dim_date_id
-    GROUP BY f.dim_account_id) le ON a.dim_account_id = le.dim_account_id),
-ranked AS (
-  SELECT *, CAST(rank() OVER (ORDER BY days_since_latest_activity DESC NULLS FIRST) AS INTEGER) AS inactivity_rank
-  FROM idle)
-""".replace("__AS_OF__", AS_OF)
+  WHERE d.event_date IS NOT NULL)
+"""
 
 PREFIX = "WITH " + ",\n".join([_RAW, _TYPED, _KEYS, _LEDGER]) + ",\n" + _DIMS
 
@@ -275,12 +227,6 @@ def _check_report() -> str:
     )
 
 
-def _counts(tables: list[tuple[str, str, int]]) -> str:
-    return "\nUNION ALL\n".join(
-        f"SELECT '{name}' AS table_name, count(*) AS row_count, {n} AS column_count FROM {cte}" for name, cte, n in tables
-    )
-
-
 _SIX = [
     ("dim_clients", "dim_clients", 9),
     ("dim_addresses", "dim_addresses", 7),
@@ -432,28 +378,6 @@ SELECT transaction_id, dim_date_id, dim_account_id, client_id, available_balance
 FROM new_facts"""
 
 
-_WITH_OPENING_TAIL = """
-, opening AS (
-  SELECT a.dim_account_id, coalesce(o.opening_balance, 0) AS opening
-  FROM dim_accounts a LEFT JOIN opening_balances o ON a.account_id = o.account_id)
-SELECT b.dim_account_id, b.balance_date,
-       CAST(b.starting_balance + o.opening AS DECIMAL(38,2)) AS starting_balance,
-       b.balance_delta,
-       CAST(b.closing_balance + o.opening AS DECIMAL(38,2)) AS closing_balance
-FROM daily_balances b JOIN opening o ON b.dim_account_id = o.dim_account_id"""
-
-KPI_LATEST_INACTIVITY_SQL = (
-    _q(
-        "SELECT account_id, client_id, days_since_latest_activity, inactivity_rank FROM ranked ORDER BY inactivity_rank"
-    )
-)
-
-DAILY_BALANCES_SQL = _q("SELECT * FROM daily_balances")
-
-MATERIALIZE_VIEW_SQL = _q("SELECT * FROM daily_balances")
-
-DAILY_BALANCES_WITH_OPENING_SQL = PREFIX + _WITH_OPENING_TAIL
-
 FUND_MOVEMENT_BY_CURRENCY_SQL = (
     _q(
         f"SELECT a.acc_currency_code, {_flows('f.available_balance_delta')} FROM fact_transactions f "
@@ -485,7 +409,6 @@ ACCOUNT_ACTIVITY_SPAN_SQL = (
     )
 )
 
-ACCOUNT_DAY_SPINE_SQL = _q("SELECT dim_account_id, balance_date FROM spine")
 
 EVENT_GAPS_SQL = (
     _q(
@@ -495,13 +418,6 @@ EVENT_GAPS_SQL = (
     )
 )
 
-BALANCES_AS_OF_SQL = (
-    _q(
-        f"SELECT dim_account_id, least(DATE '{CUTOFF_DAY}', max(day)) AS balance_date, "
-        f"CAST(coalesce(sum(delta) FILTER (WHERE day <= DATE '{CUTOFF_DAY}'), 0) AS DECIMAL(38,2)) AS closing_balance "
-        f"FROM daily GROUP BY dim_account_id HAVING min(day) <= DATE '{CUTOFF_DAY}'"
-    )
-)
 
 BALANCE_DRIFT_SQL = _drift_sql()
 
@@ -551,21 +467,6 @@ GROUP_EVENT_COUNTS_SQL = (
     )
 )
 
-FIRST_EVENT_BEFORE_REGISTRATION_SQL = (
-    _q(
-        "SELECT account_id, client_id, registration_date, first_event, first_event_interval FROM first_events "
-        "WHERE first_event < registration_date"
-    )
-)
-
-ACCOUNT_ENGAGEMENT_SQL = (
-    _q(
-        "SELECT r.dim_account_id, r.account_id, r.client_id, fe.first_event_interval, l.max_inactivity_time, "
-        "r.days_since_latest_activity, r.inactivity_rank FROM ranked r "
-        "JOIN first_events fe ON r.dim_account_id = fe.dim_account_id "
-        "LEFT JOIN longest l ON r.dim_account_id = l.dim_account_id"
-    )
-)
 
 CLIENT_HISTORY_SQL = (
     _q(
@@ -617,20 +518,9 @@ CHECK_ACCOUNT_FANOUT_SQL = (
     )
 )
 
-KPI_FIRST_EVENT_INTERVAL_SQL = (
-    _q(
-        "SELECT account_id, client_id, registration_date, first_event, first_event_interval FROM first_events "
-        "ORDER BY first_event_interval NULLS LAST"
-    )
-)
 
 KPI_FUND_MOVEMENT_SQL = _q(f"SELECT {_flows('available_balance_delta')} FROM fact_transactions")
 
-KPI_LONGEST_INACTIVITY_SQL = (
-    _q(
-        "SELECT dim_account_id, max_inactivity_time FROM longest ORDER BY max_inactivity_time NULLS LAST"
-    )
-)
 
 VALIDATE_RAW_LEDGER_SQL = _q(_unparsed())
 
@@ -676,13 +566,6 @@ PROFILE_DISTINCT_COUNTS_SQL = _q(_distinct_counts())
 
 WAREHOUSE_BUILD_SQL = _q(_check_report())
 
-WAREHOUSE_BUILD_LENIENT_SQL = _q(_counts(_SIX))
-
-WAREHOUSE_RERUN_SQL = (
-    _q(
-        "SELECT table_name, row_count FROM (" + _counts(_SIX) + ")"
-    )
-)
 
 TABLE_APPEND_SQL = _q(_append_status())
 
@@ -708,17 +591,11 @@ STREAM_FUND_MOVEMENT_SQL = (
 
 # Job name -> the SQL that states what the job returns.
 JOB_SQL = {
-    "kpi_latest_inactivity": KPI_LATEST_INACTIVITY_SQL,
-    "daily_balances": DAILY_BALANCES_SQL,
-    "materialize_view": MATERIALIZE_VIEW_SQL,
-    "daily_balances_with_opening": DAILY_BALANCES_WITH_OPENING_SQL,
     "fund_movement_by_currency": FUND_MOVEMENT_BY_CURRENCY_SQL,
     "fund_movement_by_month": FUND_MOVEMENT_BY_MONTH_SQL,
     "daily_net_change": DAILY_NET_CHANGE_SQL,
     "account_activity_span": ACCOUNT_ACTIVITY_SPAN_SQL,
-    "account_day_spine": ACCOUNT_DAY_SPINE_SQL,
     "event_gaps": EVENT_GAPS_SQL,
-    "balances_as_of": BALANCES_AS_OF_SQL,
     "balance_drift": BALANCE_DRIFT_SQL,
     "incremental_load": INCREMENTAL_LOAD_SQL,
     "clean_ledger": CLEAN_LEDGER_SQL,
@@ -733,8 +610,6 @@ JOB_SQL = {
     "fact_reverse_source": FACT_REVERSE_SOURCE_SQL,
     "profile_distinct_values": PROFILE_DISTINCT_VALUES_SQL,
     "group_event_counts": GROUP_EVENT_COUNTS_SQL,
-    "first_event_before_registration": FIRST_EVENT_BEFORE_REGISTRATION_SQL,
-    "account_engagement": ACCOUNT_ENGAGEMENT_SQL,
     "client_history": CLIENT_HISTORY_SQL,
     "client_facts": CLIENT_FACTS_SQL,
     "ledger_head": LEDGER_HEAD_SQL,
@@ -745,9 +620,7 @@ JOB_SQL = {
     "check_column_limits": CHECK_COLUMN_LIMITS_SQL,
     "check_client_identity": CHECK_CLIENT_IDENTITY_SQL,
     "check_account_fanout": CHECK_ACCOUNT_FANOUT_SQL,
-    "kpi_first_event_interval": KPI_FIRST_EVENT_INTERVAL_SQL,
     "kpi_fund_movement": KPI_FUND_MOVEMENT_SQL,
-    "kpi_longest_inactivity": KPI_LONGEST_INACTIVITY_SQL,
     "validate_raw_ledger": VALIDATE_RAW_LEDGER_SQL,
     "duplicate_raw_rows": DUPLICATE_RAW_ROWS_SQL,
     "profile_shape": PROFILE_SHAPE_SQL,
@@ -755,8 +628,6 @@ JOB_SQL = {
     "profile_clean_columns": PROFILE_CLEAN_COLUMNS_SQL,
     "profile_distinct_counts": PROFILE_DISTINCT_COUNTS_SQL,
     "warehouse_build": WAREHOUSE_BUILD_SQL,
-    "warehouse_build_lenient": WAREHOUSE_BUILD_LENIENT_SQL,
-    "warehouse_rerun": WAREHOUSE_RERUN_SQL,
     "table_append": TABLE_APPEND_SQL,
     "jdbc_append": JDBC_APPEND_SQL,
     "stream_clean_ledger": STREAM_CLEAN_LEDGER_SQL,

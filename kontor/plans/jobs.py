@@ -19,7 +19,7 @@ from pyspark.sql.window import Window
 
 from kontor.operators import kpis, profile, quality, timeseries
 from kontor.operators.clean import clean_ledger as _clean
-from kontor.operators.clean import unparsed_values
+from kontor.operators.clean import type_ledger, unparsed_values
 from kontor.operators.keys import client_keys as _client_keys
 from kontor.operators.star import Star, build_star
 from kontor.operators import star as star_ops
@@ -51,6 +51,13 @@ def star_schema(spark: SparkSession, tables_dir: str, fact_order: str = "chronol
     return build_star(cleaned(spark, tables_dir), fact_order)
 
 
+def ledger_events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Facts with their event time, and the accounts, for reports that need no fact numbers."""
+    ledger = cleaned(spark, tables_dir)
+    accounts = star_ops.dim_accounts(ledger)
+    return star_ops.event_facts(ledger, accounts), accounts
+
+
 def fresh_database(spark: SparkSession, name: str) -> str:
     """A new, empty database located below the checkpoint folder."""
     db = f"kontor_{name}_{uuid.uuid4().hex[:10]}"
@@ -139,7 +146,7 @@ def head_then_sort(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFra
 
 def client_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events of the holder of the first source row, matched by exact name."""
-    ledger = cleaned(spark, tables_dir)
+    ledger = type_ledger(raw_events(spark, tables_dir).drop("delivered_at"))
     # One row, so broadcasting it is safe.
     first = ledger.orderBy("src_row").limit(1).select(F.col("account_holder").alias("_h"))
     return ledger.join(F.broadcast(first), ledger["account_holder"] == first["_h"], "inner").select(
@@ -222,8 +229,13 @@ def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_column_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return quality.check_column_limits({k: v for k, v in s.tables().items() if k != "fact_transactions"})
+    ledger = cleaned(spark, tables_dir)
+    return quality.check_column_limits({
+        "dim_clients": star_ops.dim_clients(ledger),
+        "dim_accounts": star_ops.dim_accounts(ledger),
+        "dim_addresses": star_ops.dim_addresses(ledger),
+        "dim_dates": star_ops.dim_dates(ledger),
+    })
 
 
 def check_client_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -244,86 +256,86 @@ def check_opening_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------- KPIs
 
 def kpi_first_event_interval(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return kpis.kpi_first_event_interval(s.fact_transactions, s.dim_dates, s.dim_accounts)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return kpis.kpi_first_event_interval(facts, None, accounts)
 
 
 def first_event_before_registration(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return kpis.first_event_before_registration(s.fact_transactions, s.dim_dates, s.dim_accounts)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return kpis.first_event_before_registration(facts, None, accounts)
 
 
 def kpi_fund_movement(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return kpis.kpi_fund_movement(star_schema(spark, tables_dir).fact_transactions)
+    return kpis.kpi_fund_movement(ledger_events(spark, tables_dir)[0])
 
 
 def fund_movement_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return kpis.fund_movement_by_currency(s.fact_transactions, s.dim_accounts)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return kpis.fund_movement_by_currency(facts, accounts)
 
 
 def fund_movement_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return kpis.fund_movement_by_month(s.fact_transactions, s.dim_dates)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return kpis.fund_movement_by_month(facts)
 
 
 def kpi_longest_inactivity(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return kpis.kpi_longest_inactivity(s.fact_transactions, s.dim_dates)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return kpis.kpi_longest_inactivity(facts)
 
 
 def kpi_latest_inactivity(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return kpis.kpi_latest_inactivity(s.fact_transactions, s.dim_dates, s.dim_accounts, as_of)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return kpis.kpi_latest_inactivity(facts, None, accounts, as_of)
 
 
 def account_engagement(spark: SparkSession, tables_dir: str, as_of: str = AS_OF) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return kpis.account_engagement(s.fact_transactions, s.dim_dates, s.dim_accounts, as_of)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return kpis.account_engagement(facts, None, accounts, as_of)
 
 
 # -------------------------------------------------------- time series
 
 def daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return timeseries.daily_balances(s.fact_transactions, s.dim_dates)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return timeseries.daily_balances(facts)
 
 
 def daily_balances_with_opening(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    opening = timeseries.opening_by_dim_account(s.dim_accounts, read_table(spark, tables_dir, "opening_balances"))
-    return timeseries.daily_balances(s.fact_transactions, s.dim_dates, opening)
+    facts, accounts = ledger_events(spark, tables_dir)
+    opening = timeseries.opening_by_dim_account(accounts, read_table(spark, tables_dir, "opening_balances"))
+    return timeseries.daily_balances(facts, None, opening)
 
 
 def daily_net_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return timeseries.daily_net_change(s.fact_transactions, s.dim_dates)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return timeseries.daily_net_change(facts)
 
 
 def account_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return timeseries.active_span(s.fact_transactions, s.dim_dates)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return timeseries.active_span(facts)
 
 
 def account_day_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return timeseries.day_spine(s.fact_transactions, s.dim_dates)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return timeseries.day_spine(facts)
 
 
 def event_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return timeseries.event_gaps(s.fact_transactions, s.dim_dates)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return timeseries.event_gaps(facts)
 
 
 def balance_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reported balances against each account's own running changes."""
-    s = star_schema(spark, tables_dir)
-    return timeseries.balance_drift(s.fact_transactions, s.dim_dates)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return timeseries.balance_drift(facts)
 
 
 def balances_as_of(spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF_DAY) -> DataFrame:
-    s = star_schema(spark, tables_dir)
-    return timeseries.balances_as_of(s.fact_transactions, s.dim_dates, cutoff)
+    facts, accounts = ledger_events(spark, tables_dir)
+    return timeseries.balances_as_of(facts, None, cutoff)
 
 
 # ------------------------------------------------------- loads, sinks
@@ -341,8 +353,7 @@ def warehouse_build_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
 def materialize_view(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store daily balances as table mv_daily_balances (refreshed twice) and read it back."""
     db = fresh_database(spark, "view")
-    s = star_schema(spark, tables_dir)
-    series = timeseries.daily_balances(s.fact_transactions, s.dim_dates)
+    series = timeseries.daily_balances(ledger_events(spark, tables_dir)[0])
     sinks.materialize_view(series, db, "mv_daily_balances")
     sinks.materialize_view(series, db, "mv_daily_balances")
     return spark.table(f"{db}.mv_daily_balances")

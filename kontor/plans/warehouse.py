@@ -3,13 +3,16 @@
 The cleaned ledger is written once to the checkpoint folder and feeds every
 branch, so the raw text is parsed a single time.  All checks run before the
 first write; a strict build writes nothing unless every count is zero.
-Writes replace earlier contents table by table through Spark's committer,
-so a stopped run leaves no partial table and a rerun ends in the same
-tables (every key is a function of the data, never of earlier runs).
+New contents are written beside the old ones, and the tables are switched to
+them only after every write has succeeded: a stopped run leaves all tables as
+they were, and a rerun ends in the same tables (every key is a function of
+the data, never of earlier runs).  The files of the old contents stay until
+an operator of the store removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -86,6 +89,12 @@ def typed_select(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[F.col(c).cast(kind).alias(c) for c, kind, _ in WAREHOUSE[table]])
 
 
+def _column_list(table: str, enforce_lengths: bool) -> str:
+    return ", ".join(
+        f"{name} {'varchar(%d)' % limit if (limit and enforce_lengths) else kind}" for name, kind, limit in WAREHOUSE[table]
+    )
+
+
 def create_star_tables(spark: SparkSession, database: str, enforce_lengths: bool = True) -> None:
     """Create the six empty warehouse tables in ``database``, parents first.
 
@@ -93,23 +102,44 @@ def create_star_tables(spark: SparkSession, database: str, enforce_lengths: bool
     longer value on write.
     """
     for table in ALL_TABLES:
-        cols = []
-        for name, kind, limit in WAREHOUSE[table]:
-            cols.append(f"{name} {'varchar(%d)' % limit if (limit and enforce_lengths) else kind}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({', '.join(cols)}) USING parquet")
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({_column_list(table, enforce_lengths)}) USING parquet")
 
 
-def write_tables(tables: dict[str, DataFrame], database: str, enforce_lengths: bool = False) -> None:
-    """Replace the contents of the warehouse tables in ``database``.
+def replace_tables(tables: dict[str, DataFrame], database: str, column_lists: dict[str, str] | None = None) -> None:
+    """Give each named table of ``database`` new contents, all or none.
 
-    Columns are matched by name and cast to the warehouse types.  Each table
-    is committed whole by Spark's output committer.
+    Every frame is written to files of its own first.  Switching a table to
+    them changes only its entry in the catalog.  ``column_lists`` holds SQL
+    column definitions, whose length limits are enforced on write.
     """
     spark = next(iter(tables.values())).sparkSession
-    create_star_tables(spark, database, enforce_lengths)
-    for table in ALL_TABLES:
-        if table in tables:
-            typed_select(tables[table], table).write.insertInto(f"{database}.{table}", overwrite=True)
+    home = spark.sql(f"DESCRIBE DATABASE {database}").where("info_name = 'Location'").first()["info_value"]
+    run, written = uuid.uuid4().hex[:12], {}
+    for name, df in tables.items():
+        columns_sql = (column_lists or {}).get(name) or ", ".join(f"`{c}` {kind}" for c, kind in df.dtypes)
+        written[name] = (columns_sql, f"{home.rstrip('/')}/{name}-{run}")
+        staged = f"{database}.{name}_{run}"
+        spark.sql(f"CREATE TABLE {staged} ({columns_sql}) USING parquet LOCATION '{written[name][1]}'")
+        try:
+            df.write.insertInto(staged)
+        finally:
+            spark.sql(f"DROP TABLE {staged}")  # the files stay: the table was only a name for them
+    for name, (columns_sql, location) in written.items():
+        target = f"{database}.{name}"
+        if spark.catalog.tableExists(target):
+            spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(target)
+        else:
+            spark.sql(f"CREATE TABLE {target} ({columns_sql}) USING parquet LOCATION '{location}'")
+
+
+def write_tables(tables: dict[str, DataFrame], database: str, enforce_lengths: bool = False) -> None:
+    """Replace the contents of the warehouse tables in ``database``, all or none.
+
+    Columns are matched by name and cast to the warehouse types.
+    """
+    named = {t: typed_select(tables[t], t) for t in ALL_TABLES if t in tables}
+    replace_tables(named, database, {t: _column_list(t, enforce_lengths) for t in named})
 
 
 def table_counts(spark: SparkSession, database: str, tables: list[str] | None = None) -> DataFrame:

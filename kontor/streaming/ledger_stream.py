@@ -135,7 +135,11 @@ def compact_partial_sums(spark: SparkSession, log: str, keys: list[str], sums: l
     The snapshot goes to a new folder, committed by Spark (its _SUCCESS
     marker tells readers it is whole); batch folders stay untouched.
     """
-    base = spark.read.parquet(log).where(F.col("batch_id") <= through)
+    batches = spark.read.parquet(log)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    if last is None or through > last:
+        raise ValueError(f"batch {through} is not finished; the last one in the log is {last}")
+    base = batches.where(F.col("batch_id") <= through)
     previous = _latest_snapshot(spark, log)
     if previous is not None:
         base = base.where(F.col("batch_id") > previous).drop("batch_id").unionByName(

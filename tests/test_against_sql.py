@@ -12,8 +12,8 @@ from oracle import diff, duck
 PREPARED = {"stream_clean_ledger", "stream_daily_balances", "stream_fund_movement", "jdbc_append", "warehouse_rerun"}
 SQL = JOB_SQL
 NAMES = sorted(n for n in SQL if n not in PREPARED)
-ODD = ["clean_ledger", "dim_accounts", "dim_dates", "fact_transactions", "daily_balances", "kpi_latest_inactivity",
-       "kpi_longest_inactivity", "event_gaps", "check_primary_key", "profile_distinct_values"]
+ODD = ["clean_ledger", "dim_accounts", "dim_dates", "fact_transactions", "event_gaps", "check_primary_key",
+       "profile_distinct_values"]
 
 
 @pytest.mark.parametrize("name", NAMES)

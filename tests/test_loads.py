@@ -1,11 +1,14 @@
 import uuid
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from golden import raw_frame
 from kontor.operators.clean import clean_ledger
+from kontor.operators import timeseries
 from kontor.operators.star import build_star
-from kontor.plans import sinks
+from kontor.plans import jobs, sinks
 from kontor.plans import warehouse as wh
 from kontor.plans.incremental import load_delivery
 from kontor.sources import raw_ledger
@@ -109,3 +112,22 @@ def test_reports_over_stored_tables_match_the_built_ones(spark):
     assert reports["daily_balances"].count() == 11
     flows = reports["kpi_fund_movement"].first()
     assert str(flows.positive_flows) == "1454.56"
+
+
+def test_failed_replacement_keeps_the_old_rows(spark):
+    db = jobs.fresh_database(spark, "switch")
+    sinks.materialize_view(spark.range(100).toDF("n"), db, "kept")
+    broken = spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("stopped"))).otherwise(F.col("id")).cast("long").alias("n"))
+    with pytest.raises(Exception, match="stopped"):
+        sinks.materialize_view(broken, db, "kept")
+    assert spark.table(f"{db}.kept").count() == 100
+    sinks.materialize_view(spark.range(7).toDF("n"), db, "kept")
+    assert spark.table(f"{db}.kept").count() == 7
+
+
+def test_late_events_move_the_first_event(spark):
+    """Keys of a late delivery are high although its events are early."""
+    dates = spark.sql("SELECT * FROM VALUES (1, TIMESTAMP_NTZ '2024-03-02 09:00:00'), (2, TIMESTAMP_NTZ '2024-02-01 10:00:00'), (3, NULL) AS d(dim_date_id, event_date)")
+    facts = spark.sql("SELECT * FROM VALUES (1, 7, 1), (2, 7, 2), (3, 7, 3), (4, 8, 3) AS f(transaction_id, dim_account_id, dim_date_id)")
+    rows = {r.dim_account_id: (str(r.first_event), str(r.latest_event), r.fact_count) for r in timeseries.event_extremes(facts, dates).collect()}
+    assert rows == {7: ("2024-02-01 10:00:00", "2024-03-02 09:00:00", 3), 8: ("None", "None", 1)}
