@@ -138,6 +138,20 @@ def daily_balances(facts: DataFrame, dates: DataFrame | None = None, opening: Da
     return balances_from_daily(daily, "dim_account_id", opening)
 
 
+def ledger_balances(ledger: DataFrame, key: str) -> DataFrame:
+    """The daily balance series of a ledger column, such as the currency or the client.
+
+    Every dated ledger row counts once, however many account tuples share its
+    account number; a null ``key`` is a group of its own.
+    """
+    daily = (
+        ledger.where(F.col("balance_event_date").isNotNull())
+        .groupBy(key, F.to_date("balance_event_date").alias("day"))
+        .agg(F.sum(F.coalesce("available_balance_delta", F.lit(0))).alias("delta"))
+    )
+    return balances_from_daily(daily, key)
+
+
 def opening_by_dim_account(accounts: DataFrame, opening_balances: DataFrame) -> DataFrame:
     """dim_account_id, opening: the declared opening of each account tuple's number.
 

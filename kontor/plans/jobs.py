@@ -307,6 +307,18 @@ def daily_balances_with_opening(spark: SparkSession, tables_dir: str) -> DataFra
     return timeseries.daily_balances(facts, None, opening)
 
 
+def daily_balances_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closing balances per currency code and day, summed over all accounts, idle days included."""
+    return timeseries.ledger_balances(cleaned(spark, tables_dir), "acc_currency_code").select(
+        "acc_currency_code", "balance_date", "closing_balance"
+    )
+
+
+def client_balances_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily balance series per client over all its accounts, idle days included."""
+    return timeseries.ledger_balances(cleaned(spark, tables_dir), "client_id")
+
+
 def daily_net_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts, accounts = ledger_events(spark, tables_dir)
     return timeseries.daily_net_change(facts)

@@ -118,3 +118,17 @@ def test_empty_fact_gives_one_row_of_nulls(spark):
     _, s = _star(spark)
     flows = kpis.kpi_fund_movement(s.fact_transactions.limit(0)).collect()
     assert len(flows) == 1 and flows[0].positive_flows is None and flows[0].negative_flows is None
+
+
+def test_balances_per_currency_and_client(spark):
+    ledger = clean_ledger(raw_ledger(raw_frame(spark)))
+    euro = {str(r.balance_date): r.closing_balance for r in timeseries.ledger_balances(ledger, "acc_currency_code").where("acc_currency_code = 'EUR'").collect()}
+    assert euro == {
+        "2024-02-27": Decimal("1400.00"), "2024-02-28": Decimal("1400.00"), "2024-02-29": Decimal("1410.00"),
+        "2024-03-01": Decimal("410.00"), "2024-03-02": Decimal("359.75"),
+    }
+    jon = timeseries.ledger_balances(ledger, "client_id").join(ledger.where("account_holder = 'Jon Vale'").select("client_id").distinct(), "client_id")
+    assert [(str(r.balance_date), r.starting_balance, r.closing_balance) for r in jon.orderBy("balance_date").collect()] == [
+        ("2024-02-27", Decimal("0.00"), Decimal("1200.00")), ("2024-02-28", Decimal("1200.00"), Decimal("1200.00")),
+        ("2024-02-29", Decimal("1200.00"), Decimal("1210.00")), ("2024-03-01", Decimal("1210.00"), Decimal("210.00")),
+    ]
