@@ -91,32 +91,48 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return bands
 
 
-def _sets_and_bands(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, n_shingles, a 128-bit key of the set, the set and its bands."""
+def _shingled(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """doc_ids and shingle sets of Arrow batches, a slice of texts at a time."""
+    for batch in batches:
+        for first, texts in text_slices(batch.column("text").to_pylist()):
+            yield batch.column("doc_id").slice(first, len(texts)), shingle_sets(texts, width)
+
+
+def _signed(documents: DataFrame, width: int) -> DataFrame:
+    """doc_id, n_shingles, a 128-bit key of the shingle set, and its bands."""
 
     def worked(batches: Iterator[pa.RecordBatch]):
-        for batch in batches:
-            ids = batch.column("doc_id")
-            for first, texts in text_slices(batch.column("text").to_pylist()):
-                sets = shingle_sets(texts, width)
-                full = [i for i, s in enumerate(sets) if len(s)]
-                bands = signatures([sets[i] for i in full]).view(np.int64) if full else np.zeros((0, BANDS), np.int64)
-                keys, rows = [""] * len(texts), [[]] * len(texts)
-                for i, row in zip(full, bands):
-                    own = sets[i]
-                    keys[i] = f"{int(own.sum(dtype=np.uint64)):016x}{int(np.bitwise_xor.reduce(own * STEP)):016x}{len(own):x}"
-                    rows[i] = row
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": ids.slice(first, len(texts)), "n_shingles": pa.array([len(s) for s in sets], pa.int64()), "key": pa.array(keys, pa.string()),
-                    "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64())), "bands": pa.array(rows, pa.list_(pa.int64())),
-                })
+        for ids, sets in _shingled(batches, width):
+            full = [i for i, s in enumerate(sets) if len(s)]
+            keys, rows = [""] * len(sets), [[]] * len(sets)
+            for i, row in zip(full, signatures([sets[i] for i in full]).view(np.int64) if full else ()):
+                own = sets[i]
+                keys[i] = f"{int(own.sum(dtype=np.uint64)):016x}{int(np.bitwise_xor.reduce(own * STEP)):016x}{len(own):x}"
+                rows[i] = row
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": ids, "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
+                "key": pa.array(keys, pa.string()), "bands": pa.array(rows, pa.list_(pa.int64())),
+            })
 
-    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return docs.mapInArrow(worked, "doc_id long, n_shingles long, key string, shingles array<long>, bands array<long>")
+    return documents.mapInArrow(worked, "doc_id long, n_shingles long, key string, bands array<long>")
+
+
+def _sets(documents: DataFrame, width: int) -> DataFrame:
+    """id and shingles of the documents that have any."""
+
+    def worked(batches: Iterator[pa.RecordBatch]):
+        for ids, sets in _shingled(batches, width):
+            yield pa.RecordBatch.from_pydict({"id": ids, "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
+
+    return documents.mapInArrow(worked, "id long, shingles array<long>").where(F.size("shingles") > 0)
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose full sets are at least ``percent`` % alike."""
+    """Those pairs (a, b) whose full sets are at least ``percent`` % alike.
+
+    Many pairs may share their b, so a's set is joined first and the second
+    join has the large side that adaptive execution can split.
+    """
     one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("one"))
     other = sets.select(F.col("id").alias("b"), F.col("shingles").alias("other"))
     shared = F.size(F.array_intersect("one", "other"))
@@ -146,15 +162,18 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     The component is the smallest doc_id reachable over links between
     documents whose sets of ``width``-word shingles are at least ``percent`` %
     alike.  Null and empty texts have no shingles and no links.  Repeated
-    rows are linked; a null doc_id keeps a null component.
+    rows are linked; a null doc_id keeps a null component.  Texts with the same
+    doc_id count as one document.
     """
-    all_rows = written(_sets_and_bands(documents, width), "shingle-sets")
-    classes = all_rows.where("n_shingles > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("id"))
-    sets = all_rows.join(classes, (all_rows["key"] == classes["key"]) & (all_rows["doc_id"] == classes["id"])).select("id", "shingles", "bands").dropDuplicates(["id"])  # repeated rows
-    placed = sets.select("id", F.posexplode("bands").alias("band", "value")).select("id", F.xxhash64("band", "value").alias("bucket"))
+    docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    all_rows = written(_signed(docs, width), "signatures")
+    classes = all_rows.where("n_shingles > 0 and doc_id is not null").groupBy("key").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+    placed = classes.select("id", F.posexplode("bands").alias("band", "value")).select("id", F.xxhash64("band", "value").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("bucket")
     buckets = written(placed.join(shared, "bucket"), "buckets")
-    sets = written(sets.select("id", "shingles").join(buckets.select("id").distinct(), "id"), "candidates")
+    # Sets are several times larger than signatures, so only those that will be compared are kept.
+    compared = buckets.select(F.col("id").alias("doc_id")).distinct()
+    sets = written(_sets(docs.join(compared, "doc_id", "left_semi"), width), "candidates")
 
     groups, links = buckets.select(F.col("id").alias("node"), F.col("id").alias("group")).distinct(), None
     for number in range(ROUNDS + 1):
@@ -162,7 +181,7 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
         if number < ROUNDS:
             chosen = F.min_by(F.struct("id", "group"), F.xxhash64("id", F.lit(number)))
             leaders = grouped.groupBy("bucket").agg(chosen.alias("leader"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-            pairs = grouped.join(leaders, "bucket").where("group != leader.group").select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
+            pairs = grouped.join(leaders, "bucket").where("group != leader.group").select(F.col("id").alias("a"), F.col("leader.id").alias("b"))
         else:
             mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
             left = written(grouped.join(mixed, "bucket"), "apart")
