@@ -43,34 +43,42 @@ def _reach(values: np.ndarray, width: int, pick) -> np.ndarray:
     return out
 
 
-def anchors(texts: list[bytes], length: int = LENGTH, size: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All anchors: in each string of ``length`` bytes, the pieces of ``size`` bytes with the least hash.
+class Anchors:
+    """In each string of ``length`` bytes of ``texts``, the pieces of ``size`` bytes with the least hash.
 
-    Returns each anchor's hash, its text's number, and where the first and the
-    last string begin in which it is the least.
+    ``hashes`` and ``number`` hold each anchor's hash and its text's number,
+    in the order of the texts.
     """
-    sizes = np.array([len(t) for t in texts], np.int64)
-    ends = np.cumsum(sizes)
-    data = np.frombuffer(b"".join(texts), np.uint8)
-    if len(data) < length:
-        return np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 3
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * _powers(STEP, len(data)), dtype=np.uint64)])
-    hashes = _mixed((sums[size:] - sums[:-size]) * _powers(INVERSE, len(data) - size + 1))
-    width = length - size + 1
-    least = _reach(hashes, width, np.minimum)  # one for each string of ``length`` bytes
-    for end in ends[:-1]:
-        least[max(0, end - length + 1) : end] = 0  # strings that pass the end of a text do not count
-    highest = _reach(np.concatenate([np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)]), width, np.maximum)
-    at = np.flatnonzero((highest == hashes) & (hashes > 0))
-    number = np.searchsorted(ends, at, "right")
-    first, last = np.full(len(at), len(data)), np.zeros(len(at), np.int64)
-    for back in range(width):
-        begin = at - back
-        own = (begin >= 0) & (begin < len(least)) & (least[np.clip(begin, 0, len(least) - 1)] == hashes[at])
-        first[own] = begin[own]
-        last = np.where(own, np.maximum(last, begin), last)
-    offset = (ends - sizes)[number]
-    return hashes[at], number, first - offset, last - offset
+
+    def __init__(self, texts: list[bytes], length: int = LENGTH, size: int = ANCHOR):
+        sizes = np.array([len(t) for t in texts], np.int64)
+        ends = np.cumsum(sizes)
+        self.starts, self.width = ends - sizes, length - size + 1
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        if len(data) < length:
+            self.least, self.hashes, self.at, self.number = np.zeros(0, np.uint64), np.zeros(0, np.uint64), *[np.zeros(0, np.int64)] * 2
+            return
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTES[data] * _powers(STEP, len(data)), dtype=np.uint64)])
+        hashes = _mixed((sums[size:] - sums[:-size]) * _powers(INVERSE, len(data) - size + 1))
+        self.least = _reach(hashes, self.width, np.minimum)  # one for each string of ``length`` bytes
+        for end in ends[:-1]:
+            self.least[max(0, end - length + 1) : end] = 0  # strings that pass the end of a text do not count
+        edge = np.zeros(self.width - 1, np.uint64)
+        highest = _reach(np.concatenate([edge, self.least, edge]), self.width, np.maximum)
+        self.at = np.flatnonzero((highest == hashes) & (hashes > 0))
+        self.hashes, self.number = hashes[self.at], np.searchsorted(ends, self.at, "right")
+
+    def strings(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where in their text the first and the last string begin in which the ``chosen`` anchors are the least."""
+        at, hashes = self.at[chosen], self.hashes[chosen]
+        first, last = np.full(len(at), np.iinfo(np.int64).max), np.zeros(len(at), np.int64)
+        for back in range(self.width):
+            begin = at - back
+            own = (begin >= 0) & (begin < len(self.least)) & (self.least[np.clip(begin, 0, len(self.least) - 1)] == hashes)
+            first[own] = begin[own]
+            last = np.where(own, np.maximum(last, begin), last)
+        offset = self.starts[self.number[chosen]]
+        return first - offset, last - offset
 
 
 def _slices(batches: Iterator[pa.RecordBatch]):
@@ -80,14 +88,17 @@ def _slices(batches: Iterator[pa.RecordBatch]):
 
 
 def _anchor_rows(documents: DataFrame) -> DataFrame:
-    def found(batches):
+    def anchored(batches):
         for part, texts in _slices(batches):
-            hashes, number, _, _ = anchors(texts)
+            found = Anchors(texts)
+            order = np.argsort(found.hashes, kind="stable")  # texts stay in order among equal hashes
+            hashes, number = found.hashes[order], found.number[order]
+            new = np.ones(len(order), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (number[1:] != number[:-1])
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-            rows = np.unique(np.stack([hashes.view(np.int64), ids[number]]), axis=1) if len(hashes) else np.zeros((2, 0), np.int64)
-            yield pa.RecordBatch.from_pydict({"anchor": pa.array(rows[0], pa.int64()), "doc_id": pa.array(rows[1], pa.int64())})
+            yield pa.RecordBatch.from_pydict({"anchor": pa.array(hashes[new].view(np.int64), pa.int64()), "doc_id": pa.array(ids[number[new]], pa.int64())})
 
-    return documents.select("doc_id", "text").mapInArrow(found, "anchor long, doc_id long")
+    return documents.select("doc_id", "text").mapInArrow(anchored, "anchor long, doc_id long")
 
 
 MARKS = "doc_id long, first long, last long"
@@ -103,12 +114,12 @@ def _stretches(documents: DataFrame) -> DataFrame:
 
     def cut(batches):
         for part, texts in _slices(batches):
-            hashes, number, first, last = anchors(texts)
-            shared, keys = part.column("shared"), hashes.view(np.int64)
+            found = Anchors(texts)
+            shared, keys, number = part.column("shared"), found.hashes.view(np.int64), found.number
             bounds = np.searchsorted(number, np.arange(len(texts) + 1))
             keep = np.concatenate([np.isin(keys[a:b], shared[i].values.to_numpy()) for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:]))])
             ids = part.column("doc_id").to_numpy(zero_copy_only=False)
-            keys, number, first, last = keys[keep], number[keep], first[keep], last[keep]
+            keys, number, (first, last) = keys[keep], number[keep], found.strings(keep)
             owner: dict[bytes, int] = {}
             order = np.argsort(ids[number], kind="stable")
             bytes_of: list[bytes | None] = [None] * len(order)
@@ -133,12 +144,20 @@ def _repeated_strings(rows: list[tuple[int, int, int, int, bytes]]) -> list[tupl
         owner[text] = min(owner[text], doc_id)
     index = RunIndex(texts, LENGTH)
     least = index.least_of_equal(np.repeat(np.array(list(owner.values()), np.int64), [len(t) + 1 for t in texts]))
-    lengths, places = index.matching_statistics(texts)
-    earliest = {t: least[p[: len(t) - LENGTH + 1]] for t, m, p in zip(texts, lengths, places)}
+    _, places = index.matching_statistics(texts)
+    number, strings = {t: i for i, t in enumerate(texts)}, np.array([len(t) for t in texts]) - LENGTH + 1
+    earliest = least[places]  # per text and string the smallest doc_id that has it
+    inside = np.arange(places.shape[1]) < strings[:, None]
+    lowest, highest = (pick.reduce(earliest, axis=1, where=inside, initial=start) for pick, start in ((np.minimum, 1 << 62), (np.maximum, -(1 << 62))))
+    lowest, highest, strings = lowest.tolist(), highest.tolist(), strings.tolist()
     found = []
     for _, doc_id, first, _, text in rows:
-        edges = np.flatnonzero(np.diff(np.concatenate([[False], earliest[text] < doc_id, [False]]).astype(np.int8)))
-        found += [(doc_id, first + a, first + b - 1) for a, b in edges.reshape(-1, 2).tolist()]
+        i = number[text]
+        if highest[i] < doc_id:
+            found.append((doc_id, first, first + strings[i] - 1))
+        elif lowest[i] < doc_id:
+            edges = np.flatnonzero(np.diff(np.concatenate([[False], earliest[i, : strings[i]] < doc_id, [False]]).astype(np.int8)))
+            found += [(doc_id, first + a, first + b - 1) for a, b in edges.reshape(-1, 2).tolist()]
     return found
 
 

@@ -39,12 +39,17 @@ class RunIndex:
 
     def _sort_suffixes(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Orders all suffixes by doubling the compared length; every end is a letter of its own."""
-        n, reach = len(data), 1
-        rank = data + len(ends)
-        rank[ends] = np.arange(len(ends))
+        n = len(data)
+        letters = data + len(ends)
+        letters[ends] = np.arange(len(ends))
+        bits = int(letters.max()).bit_length()
+        reach = min(63 // bits, self.depth)  # so many letters fit into the first rank
+        rank = letters
+        for k in range(1, reach):
+            rank = rank << bits | letters[np.minimum(np.arange(n) + k, n - 1)]
         self.same = np.zeros(n, np.int64)
         while True:
-            order = np.argsort(rank, kind="stable")
+            order = np.argsort(rank)
             new = np.concatenate([[False], rank[order[1:]] != rank[order[:-1]]])
             dense = np.empty(n, np.int64)
             dense[order] = np.cumsum(new)
@@ -59,7 +64,7 @@ class RunIndex:
 
     def least_of_equal(self, values: np.ndarray) -> np.ndarray:
         """For each text position the smallest value among positions with the same ``depth`` letters."""
-        order = np.argsort(self.same, kind="stable")
+        order = np.argsort(self.same)
         new = np.flatnonzero(np.concatenate([[True], self.same[order[1:]] != self.same[order[:-1]]]))
         least = np.minimum.reduceat(values[order], new)
         out = np.empty_like(values)
@@ -103,5 +108,6 @@ class RunIndex:
             place[active] = (place[active] - 1) % len(self.same)
             length[active] = np.minimum(length[active] + 1, self.depth)
             lengths[:, column], places[:, column] = length, place
-        shift = [longest - len(t) for t in texts]
-        return (np.array([np.roll(r, -s) for r, s in zip(lengths, shift)]), np.array([np.roll(r, -s) for r, s in zip(places, shift)]))
+        # Texts stand at the right edge; their columns are turned to begin at the left one.
+        turned = (np.arange(longest) + longest - np.array([[len(t)] for t in texts])) % longest
+        return np.take_along_axis(lengths, turned, 1), np.take_along_axis(places, turned, 1)
