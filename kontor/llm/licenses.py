@@ -6,6 +6,9 @@ rarest licence words are looked up; every posting says where its template
 would begin in the file, and the words that agree on a beginning support it.
 A place counts when enough of the template's words stand where they should
 and every key phrase of the template stands there word for word.
+
+Many files only name their licence, so the names are templates, too.  A name
+inside a longer match says nothing new, or names another licence, and is left out.
 """
 
 from __future__ import annotations
@@ -36,6 +39,7 @@ class Template(NamedTuple):
     text: str
     keys: tuple[str, ...]
     share: float = 0.8
+    is_name: bool = False
 
 
 def phrase(name: str, label: str, text: str) -> Template:
@@ -43,6 +47,11 @@ def phrase(name: str, label: str, text: str) -> Template:
     return Template(name, label, text, (text,), 1.0)
 
 
+def names(label: str, *texts: str) -> tuple[Template, ...]:
+    """Names of one licence; each counts where all of its words stand outside longer matches."""
+    return tuple(Template("name-" + text.replace(" ", "-"), label, text, (text,), 1.0, True) for text in texts)
+
+
 PHRASES = (
     phrase("phrase-mit", "mit", "under the mit license"),
     phrase("phrase-apache-2", "apache-2", "apache license version 2"),
@@ -59,6 +68,18 @@ NOTICES = (
     Template("notice-cc-by", "cc-by", "licensed under a creative commons attribution 4 0 international license", ("creative commons attribution 4",)),
     Template("notice-unlicense", "unlicense", "this is free and unencumbered software released into the public domain", ("free and unencumbered software",)),
 )
+#: cc-by-nc stands for all non-commercial ones, as its phrase does.
+NAMES = (
+    *names("gpl", "gnu general public license", "gnu gpl", "under the gpl"),
+    *names("lgpl", "gnu lesser general public license", "gnu library general public license", "gnu lgpl", "under the lgpl"),
+    *names("mpl", "mozilla public license"),
+    *names("mpl-2", *(f"mozilla public license {v}" for v in ("2", "v2", "v 2", "version 2")), "mpl 2 0"),
+    *names("cc-by", "creative commons attribution", *(f"cc by {v}" for v in ("1 0", "2 0", "2 5", "3 0", "4 0", "license"))),
+    *names("cc-by-sa", "cc by sa", "creative commons attribution sharealike", "creative commons attribution share alike"),
+    *names("cc-by-nd", "cc by nd", *(f"creative commons attribution {w}" for w in ("noderivs", "noderivatives", "no derivs", "no derivatives"))),
+    *names("cc-by-nc", "creative commons attribution noncommercial", "creative commons attribution non commercial"),
+    *names("cc0", "cc0"),
+)
 
 
 def file_words(text: str | None) -> list[bytes]:
@@ -80,9 +101,11 @@ class LicenseIndex:
     def places(self, words: list[bytes]) -> list[tuple[str, str, int, float]]:
         """Label, template, first word and share of words in place, for each place where a template stands."""
         found = {(n, i - offset) for i, word in enumerate(words) if word in self.postings for n, offset in self.postings[word]}
-        matches = []
-        for number, start in sorted(found, key=lambda x: (x[1], x[0])):
+        matches, reached = [], 0
+        for number, start in sorted(found, key=lambda x: (x[1], -len(self.templates[x[0]][1]), x[0])):
             template, expected = self.templates[number]
+            if template.is_name and start + len(expected) <= reached:
+                continue
             here = words[max(0, start) : max(0, start + len(expected))]
             in_place = sum(a == b for a, b in zip(here, expected[max(0, -start) :]))
             if in_place < template.share * len(expected):
@@ -90,6 +113,7 @@ class LicenseIndex:
             line = b" " + b" ".join(here) + b" "
             if all(b" " + key.encode() + b" " in line for key in template.keys):
                 matches.append((template.label, template.name, max(0, start), in_place / len(expected)))
+                reached = max(reached, start + len(expected))
         return matches
 
 
@@ -114,7 +138,7 @@ def word_rarity(files: DataFrame, words: Sequence[str]) -> dict[str, float]:
     return {w: math.log((1 + total) / (1 + found.get(w, 0))) for w in words}
 
 
-def scan_licenses(files: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES) -> DataFrame:
+def scan_licenses(files: DataFrame, templates: Sequence[Template] = PHRASES + NOTICES + NAMES) -> DataFrame:
     """``files`` with n_words and licenses, the places where a template stands, in order.
 
     Words are runs of letters, digits and non-ASCII characters with A-Z

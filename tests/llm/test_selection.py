@@ -64,6 +64,22 @@ def test_license_places(spark, nothing):
     assert scan_licenses(nothing, PHRASES).collect() == []
 
 
+def test_licenses_that_are_only_named(spark):
+    """The statements are made up for the test."""
+    texts = {
+        "This work is licensed under the GNU General Public License, version 3.": ["gpl"],
+        "You may redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation": ["gpl"],
+        "Licensed under the GNU Lesser General Public License": ["lgpl"],
+        "Under the Mozilla Public License, version 2.0": ["mpl-2"],
+        "Under the Mozilla Public License 1.1": ["mpl"],
+        "Creative Commons Attribution-ShareAlike 4.0": ["cc-by-sa"],
+        "Licensed under CC BY 4.0, not CC BY-NC 4.0": ["cc-by", "cc-by-nc"],
+        "the general public of the town": [],
+    }
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: [m.label for m in r.licenses] for r in scan_licenses(docs).collect()} == texts
+
+
 def test_toxic_words_are_found_in_unseen_texts(spark, nothing):
     """The insults are invented words."""
     plain = [f"the river number {i} runs past the town and the hills near field {i * 7}" for i in range(60)]
