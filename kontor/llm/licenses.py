@@ -1,9 +1,9 @@
 """Finds licence notices in files with a positional index of rare licence words.
 
 The index maps each word of the notice templates to the templates and offsets
-where it stands.  How rare a word is, is counted over all files.  A file's
-rarest licence words are looked up; every posting says where its template
-would begin in the file, and the words that agree on a beginning support it.
+where it stands.  How rare a word is, is counted over all files.  Of each
+template the rarest words are looked up, one more than may differ, so every
+match has one of them in place.  A posting says where its template would begin.
 A place counts when enough of the template's words stand where they should
 and every key phrase of the template stands there word for word.
 
@@ -26,8 +26,6 @@ from pyspark.sql import functions as F
 from kontor.llm.tables import read_table
 
 WORDS = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-#: Of each template, so many of its rarest words are looked up.
-LOOKED_UP = 3
 MATCHES = "array<struct<label:string,name:string,start:long,share:double>>"
 
 
@@ -93,7 +91,8 @@ class LicenseIndex:
         self.templates = [(t, t.text.encode().split()) for t in templates]
         self.postings: dict[bytes, list[tuple[int, int]]] = defaultdict(list)
         for number, (template, words) in enumerate(self.templates):
-            rare = sorted(set(words), key=lambda w: (-rarity.get(w.decode(), 0.0), w))[:LOOKED_UP]
+            may_differ = len(words) - math.ceil(template.share * len(words))
+            rare = sorted(set(words), key=lambda w: (-rarity.get(w.decode(), 0.0), w))[: may_differ + 1]
             for offset, word in enumerate(words):
                 if word in rare:
                     self.postings[word].append((number, offset))

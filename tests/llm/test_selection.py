@@ -80,6 +80,13 @@ def test_licenses_that_are_only_named(spark):
     assert {r.text: [m.label for m in r.licenses] for r in scan_licenses(docs).collect()} == texts
 
 
+def test_notice_whose_rarest_words_are_changed(spark):
+    """The changed notice is made up for the test; no file has the words that it replaces."""
+    notice = "Permission is hereby granted, free of charge, to any person getting a copy of this software and related manual files"
+    docs = spark.createDataFrame([(notice,), ("a quiet day by the lake",)], "text string")
+    assert [[(m.label, m.start) for m in r.licenses] for r in scan_licenses(docs).orderBy("text").collect()] == [[("mit", 0)], []]
+
+
 def test_toxic_words_are_found_in_unseen_texts(spark, nothing):
     """The insults are invented words."""
     plain = [f"the river number {i} runs past the town and the hills near field {i * 7}" for i in range(60)]
