@@ -198,9 +198,22 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
 
 
 def keep_one_of_each(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``documents`` that have the smallest doc_id of their component, and those with a null doc_id."""
-    found = near_duplicates(documents, width, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return documents.join(found, "doc_id", "left_anti").select(*documents.columns)
+    """Of each component of ``documents`` the row with the smallest doc_id.
+
+    Rows without a doc_id are compared, too; one of them stays only where no
+    row with a doc_id is alike.  Of rows with the same doc_id and text one
+    stays.  Different texts of one doc_id are one document and stay or go together.
+    """
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))  # after all usual ids
+    rows = documents.withColumn("_number", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    found = near_duplicates(rows.select(F.col("_number").alias("doc_id"), "text"), width, percent)
+    counted = found.groupBy(F.col("doc_id").alias("_number")).agg(F.max(F.col("doc_id") != F.col("component_id")).alias("gone"), F.count("*").alias("n"))
+    several = written(counted.where("gone or n > 1"), "several")
+    kept, again = rows.join(several.where("gone"), "_number", "left_anti"), several.where("not gone")
+    if not again.isEmpty():  # only these rows are shuffled with their texts
+        once = kept.join(again, "_number", "left_semi").dropDuplicates(["_number", "text"])
+        kept = kept.join(again, "_number", "left_anti").unionByName(once)
+    return kept.select(*documents.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

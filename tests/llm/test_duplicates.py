@@ -34,6 +34,15 @@ def test_near_duplicates(documents, odd_texts, nothing):
     assert near_duplicates(nothing).collect() == []
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    one, two, three = (" ".join(f"{w}{i}" for i in range(60)) for w in ("a", "b", "c"))
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, two), (None, two), (None, two + " end"), (4, three), (4, "another text"), (5, ""), (6, "")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    named = [(r.doc_id, r.text) for r in kept if r.doc_id]
+    assert sorted(named) == [(1, one), (4, "another text"), (4, three), (5, ""), (6, "")]
+    assert [r.text in (two, two + " end") for r in kept if r.doc_id is None] == [True]
+
+
 def test_chain_of_changed_copies_is_one_component(spark):
     draw = random.Random(4)
     words = [f"w{draw.randrange(10**6)}" for _ in range(200)]
