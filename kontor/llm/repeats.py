@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.llm.near_duplicates import BYTES, INVERSE, STEP, _mixed, _powers
@@ -203,9 +203,10 @@ def remove_repeats(documents: DataFrame, as_bytes: bool = False) -> DataFrame:
     firsts = digests.groupBy("one", "two", "size").agg(F.min("doc_id").alias("first_copy"))
     copies = written(digests.join(firsts, ["one", "two", "size"]).where("first_copy < doc_id").select("doc_id").distinct(), "copies")
 
-    same = Window.partitionBy("anchor")
-    occurring = _anchor_rows(texts.join(copies, "doc_id", "left_anti")).select("*", F.min("doc_id").over(same).alias("low"), F.max("doc_id").over(same).alias("high"))
-    shared = occurring.where("low < high").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
+    # Combined before the shuffle, and joined back, so an anchor of very many documents is no single task's work.
+    anchors = written(_anchor_rows(texts.join(copies, "doc_id", "left_anti")), "anchors")
+    several = anchors.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high").select("anchor")
+    shared = anchors.join(several, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
     marks = _marks(_stretches(texts.join(shared, "doc_id"))).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("_marks"), F.lit(False).alias("_whole"))
     marks = marks.union(copies.select("doc_id", F.lit(None), F.lit(True)))
 

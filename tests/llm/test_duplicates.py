@@ -72,6 +72,11 @@ def test_repeated_passages(documents, odd_texts, nothing):
     assert remove_repeats(nothing).collect() == []
 
 
+def test_no_task_takes_all_documents_of_a_passage(documents):
+    """A window would bring all rows of one anchor into one task."""
+    assert "Window" not in remove_repeats(documents)._jdf.queryExecution().toString()
+
+
 def test_run_index_finds_the_longest_matches():
     draw = random.Random(1)
     texts = ["".join(draw.choices("ab", k=draw.randint(1, 30))).encode() for _ in range(12)]
