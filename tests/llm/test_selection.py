@@ -90,7 +90,7 @@ def test_notice_whose_rarest_words_are_changed(spark):
 def test_toxic_words_are_found_in_unseen_texts(spark, nothing):
     """The insults are invented words."""
     plain = [f"the river number {i} runs past the town and the hills near field {i * 7}" for i in range(60)]
-    rows = [(f"{t} today and again", 0) for t in plain] + [(f"{t} you grobnik and zurfel indeed", 1) for t in plain]
+    rows = [(f"{t} you today and again indeed", 0) for t in plain] + [(f"{t} you grobnik and zurfel indeed", 1) for t in plain]
     model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
     text = "a quiet day by the lake, you grobnik"
     docs = spark.createDataFrame([(1, text), (2, "a quiet day by the lake"), (3, None)], "doc_id long, text string")
