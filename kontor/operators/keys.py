@@ -2,9 +2,9 @@
 
 A key must not depend on how the input happens to be split, so every
 numbering here follows a total order built from the data: the source-order
-column ``src_row``, or the value itself.  Both orders have a monotone bucket
-of bounded size (a range of source rows, an hour of event time), so the
-numbering is lazy and needs no single-task sort.
+column ``src_row``, or the value itself.  A range of source rows is a bucket of
+bounded size, so numbering by first appearance is lazy; distinct values are
+range-sorted.  Neither needs a single-task sort.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kontor.operators.ordering import with_bucketed_position
+from kontor.operators.ordering import with_bucketed_position, with_position
 
 # Source rows per numbering bucket: a bucket holds at most this many tuples.
 SOURCE_BUCKET_ROWS = 1 << 16
@@ -42,19 +42,13 @@ def first_seen_keys(
     return with_bucketed_position(tuples, bucket, [F.col(first).asc()], key)
 
 
-def sorted_keys(df: DataFrame, col: str, key: str, bucket_minutes: int = 60) -> DataFrame:
-    """Distinct timestamps of ``col`` numbered 1..N ascending, null last.
+def sorted_keys(df: DataFrame, col: str, key: str) -> DataFrame:
+    """Distinct values of ``col`` numbered 1..N ascending, null last.
 
-    Values are bucketed by ``bucket_minutes`` of wall-clock time (independent
-    of the session time zone); the null value gets a bucket after all others.
-    Distinct values only, so a timestamp repeated on many rows is one row
-    here; narrow the buckets for inputs with very many distinct times per hour.
+    The distinct values are range-sorted, so however close together they lie,
+    each task gets an equal share.
     """
-    values = df.select(col).distinct()
-    ts = F.col(col)
-    minute = F.unix_date(F.to_date(ts)).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
-    bucket = F.coalesce(F.floor(minute / F.lit(bucket_minutes)), F.lit(1 << 62))
-    return with_bucketed_position(values, bucket, [ts.asc_nulls_last()], key)
+    return with_position(df.select(col).distinct(), [F.col(col).asc_nulls_last()], key)
 
 
 def client_keys(ledger: DataFrame, name_col: str = "account_holder") -> DataFrame:

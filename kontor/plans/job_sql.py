@@ -276,24 +276,6 @@ def _unparsed() -> str:
     )
 
 
-def _stream_daily() -> str:
-    return """
-, sdaily AS (
-  SELECT account_id, CAST(balance_event_date AS DATE) AS day, sum(coalesce(available_balance_delta, 0)) AS delta
-  FROM typed WHERE balance_event_date IS NOT NULL GROUP BY 1, 2),
-sspine AS (
-  SELECT account_id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS balance_date
-  FROM sdaily GROUP BY account_id),
-srun AS (
-  SELECT s.account_id, s.balance_date, coalesce(d.delta, 0) AS balance_delta,
-         sum(coalesce(d.delta, 0)) OVER (PARTITION BY s.account_id ORDER BY s.balance_date
-                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum
-  FROM sspine s LEFT JOIN sdaily d ON s.account_id = d.account_id AND s.balance_date = d.day)
-SELECT account_id, balance_date, CAST(cum - balance_delta AS DECIMAL(38,2)) AS starting_balance,
-       CAST(balance_delta AS DECIMAL(38,2)) AS balance_delta, CAST(cum AS DECIMAL(38,2)) AS closing_balance
-FROM srun"""
-
-
 def _ledger_cols() -> str:
     return ", ".join(c for c in LEDGER_COLUMNS_SQL.replace("t.", "").replace("k.", "").split(", "))
 
@@ -580,7 +562,6 @@ STREAM_CLEAN_LEDGER_SQL = (
     )
 )
 
-STREAM_DAILY_BALANCES_SQL = PREFIX + _stream_daily()
 
 STREAM_FUND_MOVEMENT_SQL = (
     _q(
@@ -631,6 +612,5 @@ JOB_SQL = {
     "table_append": TABLE_APPEND_SQL,
     "jdbc_append": JDBC_APPEND_SQL,
     "stream_clean_ledger": STREAM_CLEAN_LEDGER_SQL,
-    "stream_daily_balances": STREAM_DAILY_BALANCES_SQL,
     "stream_fund_movement": STREAM_FUND_MOVEMENT_SQL,
 }

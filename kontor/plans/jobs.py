@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kontor.operators import kpis, profile, quality, timeseries
+from kontor.operators import history, kpis, people, profile, quality, timeseries
 from kontor.operators.clean import clean_ledger as _clean
 from kontor.operators.clean import type_ledger, unparsed_values
 from kontor.operators.keys import client_keys as _client_keys
@@ -32,6 +32,7 @@ from kontor.sources import raw_ledger, read_ledger_events, read_table
 AS_OF = "2026-01-01 00:00:00"
 CUTOFF_DAY = "2025-06-30"
 INCREMENTAL_CUTOFF = "2025-07-01 00:00:00"
+EVENT_COLUMNS = ["balance_event_date", "available_balance_delta", "available_balance"]
 
 
 # ----------------------------------------------------------------- inputs
@@ -41,9 +42,13 @@ def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_ledger(read_ledger_events(spark, tables_dir))
 
 
-def cleaned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaned ledger, written once to the checkpoint folder."""
-    return wh.materialize(_clean(raw_events(spark, tables_dir).drop("delivered_at")), "ledger")
+def cleaned(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The cleaned ledger, or some of its columns, written once to the checkpoint folder.
+
+    Spark cannot leave out columns behind a write, so a report names what it reads.
+    """
+    ledger = _clean(raw_events(spark, tables_dir).drop("delivered_at"))
+    return wh.materialize(ledger.select("src_row", *columns) if columns else ledger, "ledger")
 
 
 def star_schema(spark: SparkSession, tables_dir: str, fact_order: str = "chronological") -> Star:
@@ -53,11 +58,22 @@ def star_schema(spark: SparkSession, tables_dir: str, fact_order: str = "chronol
 
 def ledger_events(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Facts with their event time, and the accounts, for reports that need no fact numbers."""
-    ledger = cleaned(spark, tables_dir)
+    ledger = cleaned(spark, tables_dir, *star_ops.ACCOUNT_ATTRIBUTES, *EVENT_COLUMNS)
     accounts = star_ops.dim_accounts(ledger)
     return star_ops.event_facts(ledger, accounts), accounts
 
 
+def _facts(spark: SparkSession, tables_dir: str, order: str = "chronological") -> DataFrame:
+    """The numbered facts alone, without the client and address dimensions."""
+    ledger = cleaned(spark, tables_dir, *star_ops.ACCOUNT_ATTRIBUTES, *EVENT_COLUMNS)
+    return star_ops.fact_transactions(ledger, star_ops.dim_dates(ledger), star_ops.dim_accounts(ledger), order)
+
+
+def _typed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ledger without client ids, for reports that read it once: nothing is written."""
+    return type_ledger(raw_events(spark, tables_dir).drop("delivered_at"))
+
+
 def fresh_database(spark: SparkSession, name: str) -> str:
     """A new, empty database located below the checkpoint folder."""
     db = f"kontor_{name}_{uuid.uuid4().hex[:10]}"
@@ -125,13 +141,16 @@ def duplicate_raw_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ledger_head(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """First ``n`` cleaned rows in source order (a preview, not a sample)."""
-    return cleaned(spark, tables_dir).orderBy("src_row").limit(n)
+    """First ``n`` cleaned rows in source order (a preview, not a sample).
+
+    Names are numbered by first appearance, so the first rows alone settle their own client ids.
+    """
+    return _clean(raw_events(spark, tables_dir).drop("delivered_at").orderBy("src_row").limit(n)).orderBy("src_row")
 
 
 def head_then_sort(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """First ``n`` source rows, only then ordered by event time; not a top-k."""
-    head = cleaned(spark, tables_dir).orderBy("src_row").limit(n)
+    head = type_ledger(raw_events(spark, tables_dir).drop("delivered_at").orderBy("src_row").limit(n))
     # At most n rows: a window without partitioning is fine here.
     w = Window.orderBy(F.col("balance_event_date").asc_nulls_last(), F.col("src_row"))
     return head.select(
@@ -191,31 +210,32 @@ def group_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------- star
 
 def dim_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_ops.dim_clients(cleaned(spark, tables_dir))
+    return star_ops.dim_clients(cleaned(spark, tables_dir, *star_ops.CLIENT_ATTRIBUTES))
 
 
 def dim_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_ops.dim_accounts(cleaned(spark, tables_dir))
+    return star_ops.dim_accounts(cleaned(spark, tables_dir, *star_ops.ACCOUNT_ATTRIBUTES))
 
 
 def dim_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_ops.dim_addresses(cleaned(spark, tables_dir))
+    return star_ops.dim_addresses(cleaned(spark, tables_dir, *star_ops.ADDRESS_ATTRIBUTES))
 
 
 def dim_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_ops.dim_dates(cleaned(spark, tables_dir))
+    """The event times alone need no cleaned ledger."""
+    return star_ops.dim_dates(_typed(spark, tables_dir))
 
 
 def fact_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_schema(spark, tables_dir).fact_transactions
+    return _facts(spark, tables_dir)
 
 
 def fact_reverse_source(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return star_schema(spark, tables_dir, "reverse_source").fact_transactions
+    return _facts(spark, tables_dir, "reverse_source")
 
 
 def client_facts(spark: SparkSession, tables_dir: str, client_id: int = 1) -> DataFrame:
-    return star_schema(spark, tables_dir).fact_transactions.where(F.col("client_id") == client_id)
+    return _facts(spark, tables_dir).where(F.col("client_id") == client_id)
 
 
 # ------------------------------------------------------------- checks
@@ -243,7 +263,7 @@ def check_client_identity(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_account_fanout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ledger = cleaned(spark, tables_dir)
+    ledger = cleaned(spark, tables_dir, *star_ops.ACCOUNT_ATTRIBUTES)
     return quality.check_account_fanout(star_ops.dim_accounts(ledger), ledger)
 
 
@@ -294,6 +314,24 @@ def account_engagement(spark: SparkSession, tables_dir: str, as_of: str = AS_OF)
     return kpis.account_engagement(facts, None, accounts, as_of)
 
 
+# ------------------------------------------------- clients over time
+
+def resolve_clients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which ledger rows belong to one person, though clients are known by name only."""
+    return people.resolve_clients(cleaned(spark, tables_dir, "client_id", "account_holder", *people.IDENTIFYING))
+
+
+def client_address_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each client lived at which address."""
+    ledger = cleaned(spark, tables_dir, *star_ops.ADDRESS_ATTRIBUTES, "balance_event_date")
+    return history.client_address_history(ledger, star_ops.dim_addresses(ledger))
+
+
+def month_end_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Month-end balances that events delivered after the month's end have changed."""
+    return history.month_end_restatements(type_ledger(raw_events(spark, tables_dir), keep=["delivered_at"]))
+
+
 # -------------------------------------------------------- time series
 
 def daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,14 +347,14 @@ def daily_balances_with_opening(spark: SparkSession, tables_dir: str) -> DataFra
 
 def daily_balances_by_currency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closing balances per currency code and day, summed over all accounts, idle days included."""
-    return timeseries.ledger_balances(cleaned(spark, tables_dir), "acc_currency_code").select(
+    return timeseries.ledger_balances(_typed(spark, tables_dir), "acc_currency_code").select(
         "acc_currency_code", "balance_date", "closing_balance"
     )
 
 
 def client_balances_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily balance series per client over all its accounts, idle days included."""
-    return timeseries.ledger_balances(cleaned(spark, tables_dir), "client_id")
+    return timeseries.ledger_balances(_clean(raw_events(spark, tables_dir).drop("delivered_at")), "client_id")
 
 
 def daily_net_change(spark: SparkSession, tables_dir: str) -> DataFrame:

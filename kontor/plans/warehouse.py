@@ -29,18 +29,7 @@ from kontor.operators.quality import (
 from kontor.operators.star import Star, build_star
 from kontor.operators.timeseries import daily_balances
 from kontor.schemas import ALL_TABLES, STAR_TABLES, WAREHOUSE, columns
-from kontor.session import scratch_path
-
-
-def materialize(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once below the checkpoint folder and read it back.
-
-    Cuts the lineage so later branches reuse the rows instead of recomputing
-    them, and a lost executor re-reads a file rather than re-running the job.
-    """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+from kontor.session import materialize
 
 
 @dataclass
