@@ -4,8 +4,9 @@ Existing rows and ids stay.  New names, account tuples and address tuples
 are numbered after the current maximum in order of their first source row;
 new event timestamps after the current maximum date id, ascending, null
 last.  New facts pair with every account tuple of their account number, old
-or new, and are numbered after the current maximum transaction id.  Then the
-daily-balance table is refreshed for the accounts the delivery touched.
+or new, and are numbered after the current maximum transaction id.  The daily
+balances are computed again for the accounts the delivery touched.  All of it
+becomes visible as one new version.
 """
 
 from __future__ import annotations
@@ -13,14 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontor.functions import month_name, weekday_name
 from kontor.operators.clean import type_ledger
 from kontor.operators.keys import first_seen_keys, sorted_keys
 from kontor.operators.star import ACCOUNT_ATTRIBUTES, ADDRESS_ATTRIBUTES, CLIENT_ATTRIBUTES, fact_transactions
 from kontor.operators.timeseries import daily_balances
-from kontor.plans.sinks import materialize_view
-from kontor.plans.warehouse import materialize, typed_select
-from kontor.schemas import columns
-from kontor.functions import month_name, weekday_name
+from kontor.plans.versions import publish, read_version
+from kontor.plans.warehouse import build_warehouse, typed_select
+from kontor.schemas import STAR_TABLES, columns
+from kontor.session import materialize
 
 
 def _max(df: DataFrame, col: str) -> int:
@@ -39,8 +41,12 @@ def _shift(df: DataFrame, key: str, base: int) -> DataFrame:
 
 
 def load_delivery(spark: SparkSession, raw: DataFrame, database: str) -> None:
-    """Append the rows of ``raw`` (tokens as nulls) to the warehouse in ``database``."""
-    t = {name: spark.table(f"{database}.{name}") for name in columns_tables()}
+    """Add the rows of ``raw`` (tokens as nulls) to the warehouse in ``database``."""
+    publish(additions(read_version(spark, database), raw), database, added=STAR_TABLES)
+
+
+def additions(t: dict[str, DataFrame], raw: DataFrame) -> dict[str, DataFrame]:
+    """What ``raw`` adds to each table of the warehouse ``t``, and its new daily balances."""
     typed = materialize(type_ledger(raw), "delivery")
 
     # Client ids: known names keep theirs, new names follow the maximum.
@@ -92,37 +98,43 @@ def load_delivery(spark: SparkSession, raw: DataFrame, database: str) -> None:
     first_id = _max(t["fact_transactions"], "transaction_id") + 1
     new_facts = materialize(fact_transactions(ledger, all_dates, all_accounts, first_id=first_id), "new_facts")
 
-    for table, rows in (
-        ("dim_clients", new_clients),
-        ("dim_addresses", new_addresses),
-        ("dim_accounts", new_accounts),
-        ("dim_dates", new_dates),
-        ("fact_transactions", new_facts),
-    ):
-        typed_select(rows, table).write.insertInto(f"{database}.{table}")
-
-    refresh_daily_balances(spark, database, new_facts.select("dim_account_id").distinct())
+    new = {
+        "dim_clients": new_clients, "dim_addresses": new_addresses, "dim_accounts": new_accounts, "dim_dates": new_dates, "fact_transactions": new_facts,
+    }
+    facts = t["fact_transactions"].unionByName(new_facts)
+    daily = refreshed_balances(t["mv_daily_balances"], facts, all_dates, new_facts.select("dim_account_id").distinct())
+    return {name: typed_select(rows, name) for name, rows in {**new, "mv_daily_balances": daily}.items()}
 
 
-def refresh_daily_balances(spark: SparkSession, database: str, touched: DataFrame | None = None) -> None:
-    """Bring mv_daily_balances up to date after facts were added.
+def refreshed_balances(daily: DataFrame, facts: DataFrame, dates: DataFrame, touched: DataFrame) -> DataFrame:
+    """``daily`` with the series of the accounts in ``touched`` (dim_account_id) computed again.
 
-    An account's series depends only on its own facts, so only the accounts
-    in ``touched`` (dim_account_id) are recomputed; the rows of all other
-    accounts are carried over.  Without ``touched`` the whole table is
-    rebuilt.  The new contents are written aside first, then replace the
-    table in one committed write.
+    An account's series depends only on its own facts, so the rows of all other
+    accounts are carried over.
     """
-    facts = spark.table(f"{database}.fact_transactions")
-    dates = spark.table(f"{database}.dim_dates")
-    if touched is None:
-        series = daily_balances(facts, dates)
-    else:
-        kept = spark.table(f"{database}.mv_daily_balances").join(touched, "dim_account_id", "left_anti")
-        fresh = daily_balances(facts.join(touched, "dim_account_id", "left_semi"), dates)
-        series = kept.unionByName(typed_select(fresh, "mv_daily_balances"))
-    materialize_view(materialize(series, "daily"), database, "mv_daily_balances")
+    kept = daily.join(touched, "dim_account_id", "left_anti")
+    fresh = daily_balances(facts.join(touched, "dim_account_id", "left_semi"), dates)
+    return kept.unionByName(typed_select(fresh, "mv_daily_balances"))
+
 
+def load_deliveries(raw: DataFrame, database: str) -> int:
+    """Load the deliveries in ``raw`` that ``database`` does not have yet; returns the new version.
 
-def columns_tables() -> list[str]:
-    return ["dim_clients", "dim_addresses", "dim_accounts", "dim_dates", "fact_transactions"]
+    ``raw`` has delivered_at beside src_row and the business columns, tokens as
+    nulls.  All rows of one delivered_at are one delivery.  The record of loaded
+    deliveries is published together with the tables, so a delivery takes effect
+    once, however often it is sent or a load is stopped and repeated.  A load
+    that brings nothing new publishes the same rows again.
+    """
+    spark = raw.sparkSession
+    current = read_version(spark, database)
+    if "deliveries" in current:
+        raw = raw.join(current["deliveries"], "delivered_at", "left_anti")
+    raw = materialize(raw, "deliveries")
+    deliveries = raw.select("delivered_at").distinct()
+    rows = raw.drop("delivered_at")
+    if not current:
+        tables = {name: typed_select(df, name) for name, df in build_warehouse(rows).tables().items()}
+    else:
+        tables = additions(current, rows)
+    return publish({**tables, "deliveries": deliveries}, database, added=[*STAR_TABLES, "deliveries"])

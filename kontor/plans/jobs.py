@@ -12,6 +12,7 @@ are run with.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ from kontor.operators.star import Star, build_star
 from kontor.operators import star as star_ops
 from kontor.plans import incremental, sinks
 from kontor.plans import warehouse as wh
-from kontor.schemas import AMOUNT_COLUMNS, RAW_COLUMNS, TIMESTAMP_COLUMNS
+from kontor.plans.versions import read_version
+from kontor.schemas import ALL_TABLES, AMOUNT_COLUMNS, RAW_COLUMNS, TIMESTAMP_COLUMNS
 from kontor.session import scratch_path
 from kontor.sources import raw_ledger, read_ledger_events, read_table
 
@@ -427,3 +429,20 @@ def incremental_load(spark: SparkSession, tables_dir: str, cutoff: str = INCREME
     wh.warehouse_build_lenient(first, db)
     incremental.load_delivery(spark, later, db)
     return spark.table(f"{db}.fact_transactions")
+
+
+def load_deliveries_once(spark: SparkSession, tables_dir: str, cutoff: str = INCREMENTAL_CUTOFF) -> DataFrame:
+    """Load the deliveries before ``cutoff``, then all, then all again; rows per version and table.
+
+    The third load finds every delivery in the record and adds nothing.
+    """
+    raw = raw_events(spark, tables_dir)
+    db = fresh_database(spark, "deliveries")
+    early = raw.where(F.col("delivered_at") < F.lit(cutoff).cast("timestamp_ntz"))
+    counts = []
+    for sent in (early, raw, raw):
+        version = incremental.load_deliveries(sent, db)
+        for name, df in read_version(spark, db, version).items():
+            if name in ALL_TABLES:
+                counts.append(df.agg(F.lit(version).alias("version"), F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
+    return reduce(DataFrame.unionAll, counts)

@@ -3,16 +3,13 @@
 The cleaned ledger is written once to the checkpoint folder and feeds every
 branch, so the raw text is parsed a single time.  All checks run before the
 first write; a strict build writes nothing unless every count is zero.
-New contents are written beside the old ones, and the tables are switched to
-them only after every write has succeeded: a stopped run leaves all tables as
-they were, and a rerun ends in the same tables (every key is a function of
-the data, never of earlier runs).  The files of the old contents stay until
-an operator of the store removes them.
+New contents are published as one version (see :mod:`kontor.plans.versions`):
+a stopped run leaves all tables as they were, and a rerun ends in the same
+tables (every key is a function of the data, never of earlier runs).
 """
 
 from __future__ import annotations
 
-import uuid
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,6 +25,7 @@ from kontor.operators.quality import (
 )
 from kontor.operators.star import Star, build_star
 from kontor.operators.timeseries import daily_balances
+from kontor.plans.versions import publish
 from kontor.schemas import ALL_TABLES, STAR_TABLES, WAREHOUSE, columns
 from kontor.session import materialize
 
@@ -94,41 +92,12 @@ def create_star_tables(spark: SparkSession, database: str, enforce_lengths: bool
         spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} ({_column_list(table, enforce_lengths)}) USING parquet")
 
 
-def replace_tables(tables: dict[str, DataFrame], database: str, column_lists: dict[str, str] | None = None) -> None:
-    """Give each named table of ``database`` new contents, all or none.
-
-    Every frame is written to files of its own first.  Switching a table to
-    them changes only its entry in the catalog.  ``column_lists`` holds SQL
-    column definitions, whose length limits are enforced on write.
-    """
-    spark = next(iter(tables.values())).sparkSession
-    home = spark.sql(f"DESCRIBE DATABASE {database}").where("info_name = 'Location'").first()["info_value"]
-    run, written = uuid.uuid4().hex[:12], {}
-    for name, df in tables.items():
-        columns_sql = (column_lists or {}).get(name) or ", ".join(f"`{c}` {kind}" for c, kind in df.dtypes)
-        written[name] = (columns_sql, f"{home.rstrip('/')}/{name}-{run}")
-        staged = f"{database}.{name}_{run}"
-        spark.sql(f"CREATE TABLE {staged} ({columns_sql}) USING parquet LOCATION '{written[name][1]}'")
-        try:
-            df.write.insertInto(staged)
-        finally:
-            spark.sql(f"DROP TABLE {staged}")  # the files stay: the table was only a name for them
-    for name, (columns_sql, location) in written.items():
-        target = f"{database}.{name}"
-        if spark.catalog.tableExists(target):
-            spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
-            spark.catalog.refreshTable(target)
-        else:
-            spark.sql(f"CREATE TABLE {target} ({columns_sql}) USING parquet LOCATION '{location}'")
-
-
-def write_tables(tables: dict[str, DataFrame], database: str, enforce_lengths: bool = False) -> None:
-    """Replace the contents of the warehouse tables in ``database``, all or none.
+def write_tables(tables: dict[str, DataFrame], database: str) -> None:
+    """Replace the contents of the warehouse tables in ``database``, all at once.
 
     Columns are matched by name and cast to the warehouse types.
     """
-    named = {t: typed_select(tables[t], t) for t in ALL_TABLES if t in tables}
-    replace_tables(named, database, {t: _column_list(t, enforce_lengths) for t in named})
+    publish({t: typed_select(tables[t], t) for t in ALL_TABLES if t in tables}, database)
 
 
 def table_counts(spark: SparkSession, database: str, tables: list[str] | None = None) -> DataFrame:
@@ -148,11 +117,10 @@ def table_counts(spark: SparkSession, database: str, tables: list[str] | None =
 def warehouse_build_lenient(raw: DataFrame, database: str) -> DataFrame:
     """Build and write all six tables; unparsable values are null and no check blocks.
 
-    Text columns are stored without a length check, since no check may
-    block this load.  Returns table_name, row_count, column_count read back.
+    Returns table_name, row_count, column_count read back.
     """
     wh = build_warehouse(raw)
-    write_tables(wh.tables(), database, enforce_lengths=False)
+    write_tables(wh.tables(), database)
     return materialize(table_counts(raw.sparkSession, database), "counts")
 
 
@@ -166,7 +134,7 @@ def warehouse_build(raw: DataFrame, database: str) -> DataFrame:
     report = materialize(violation_report(raw, wh.star), "checks")
     failing = report.where(F.col("violation_count") > 0).limit(1).count()
     if failing == 0:
-        write_tables(wh.tables(), database, enforce_lengths=True)
+        write_tables(wh.tables(), database)
     return report
 
 
