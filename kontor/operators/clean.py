@@ -42,14 +42,17 @@ def type_ledger(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def clean_ledger(raw: DataFrame) -> DataFrame:
-    """The cleaned ledger: typed columns, renamed keys and a name-based client_id.
+    """The cleaned ledger: typed columns, renamed keys and a name-based client_id."""
+    return with_client_ids(type_ledger(raw))
 
-    client_id numbers the distinct holder names by first appearance; the
-    lookup is an equi-join (null-safe, so the null name gets its id too) that
+
+def with_client_ids(typed: DataFrame) -> DataFrame:
+    """A typed ledger with client_id, which numbers the holder names by first appearance.
+
+    The lookup is an equi-join (null-safe, so the null name gets its id too) that
     Spark broadcasts or, for a large key table, sort-merges with adaptive
     skew splitting of a heavy holder.
     """
-    typed = type_ledger(raw)
     keys = client_keys(typed).select(
         F.col("account_holder").alias("_holder"), "client_id"
     )

@@ -24,10 +24,10 @@ from kontor.operators.clean import type_ledger, unparsed_values
 from kontor.operators.keys import client_keys as _client_keys
 from kontor.operators.star import Star, build_star
 from kontor.operators import star as star_ops
-from kontor.plans import incremental, sinks
+from kontor.plans import conformed, incremental, sinks
 from kontor.plans import warehouse as wh
 from kontor.plans.versions import read_version
-from kontor.schemas import ALL_TABLES, AMOUNT_COLUMNS, RAW_COLUMNS, TIMESTAMP_COLUMNS
+from kontor.schemas import ALL_TABLES, AMOUNT_COLUMNS, RAW_COLUMNS, TIMESTAMP_COLUMNS, columns
 from kontor.session import scratch_path
 from kontor.sources import raw_ledger, read_ledger_events, read_table
 
@@ -446,3 +446,12 @@ def load_deliveries_once(spark: SparkSession, tables_dir: str, cutoff: str = INC
             if name in ALL_TABLES:
                 counts.append(df.agg(F.lit(version).alias("version"), F.lit(name).alias("table_name"), F.count("*").alias("row_count")))
     return reduce(DataFrame.unionAll, counts)
+
+
+def conformed_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a ledger that breaks keys and lengths; its facts with attributes of their account and client."""
+    db = fresh_database(spark, "conformed")
+    t = read_version(spark, db, conformed.conformed_warehouse(read_ledger_events(spark, tables_dir), db))
+    accounts = t["dim_accounts"].select("dim_account_id", "registration_date", "acc_currency_code")
+    named = t["fact_transactions"].join(accounts, "dim_account_id").join(t["dim_clients"].select("client_id", "email"), "client_id")
+    return named.select(*columns("fact_transactions"), "registration_date", "acc_currency_code", "email")
