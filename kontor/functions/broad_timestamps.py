@@ -2,9 +2,12 @@
 
 It accepts what a general per-value date parser reads: one-digit fields,
 '.', '-' or '/' between date fields, a 'T' before the time in any form,
-a 12-hour clock with AM/PM, a trailing 'Z', and English month names
-('5 Jan 2025', 'January 5, 2025').  Numeric dates with the year last read
-month first, day first when that is no valid date.  Words such as
+a 12-hour clock with AM/PM, a trailing 'Z' or offset, English month names
+('5 Jan 2025', 'January 5th, 2025', 'Mar 2025'), a weekday in front, eight
+digits without separators and years of two digits (69 to 99 are 19xx).  Numeric
+dates with the year last read month first, day first when that is no valid date.
+A month alone is its first day.  The time is kept as written: an offset does not
+move it, as the ledger's times have no zone.  Words such as
 'yesterday' and impossible dates stay null.  Built from regular expressions
 and Spark's date constructors, so it stays inside the JVM.
 """
@@ -25,6 +28,24 @@ DAY_MONTH_NAME = rf"^(\d{{1,2}})[ -]([A-Za-z]{{3,9}})\.?[ -,]*(\d{{4}}){_TIME}\z
 MONTH_NAME_DAY = rf"^([A-Za-z]{{3,9}})\.? (\d{{1,2}}),? (\d{{4}}){_TIME}\z"
 
 
+# Spellings that are rewritten before the forms above are tried: (pattern, replacement).
+SPELLINGS = [
+    (r"^(?:Mon|Tue|Wed|Thu|Fri|Sat|Sun)[a-z]*,? +", ""),
+    (r"(\d:\d{1,2}(?::\d{1,2}(?:\.\d+)?)?) ?[+-]\d{2}:?\d{2}\z", "$1"),
+    (r"^(\d{4})(\d{2})(\d{2})(?=[ T]|\z)", "$1-$2-$3"),
+    (r"^(?<days>\d{1,2}[-/.]\d{1,2}[-/.])(?<year>[0-5]\d|6[0-8])(?=[ T]|\z)", "${days}20${year}"),
+    (r"^(?<days>\d{1,2}[-/.]\d{1,2}[-/.])(?<year>69|[7-9]\d)(?=[ T]|\z)", "${days}19${year}"),
+    (r"^([A-Za-z]{3,9})\.? (\d{4})\z", "$1 1 $2"),
+    (r"\b(\d{1,2})(?:st|nd|rd|th)\b", "$1"),
+]
+
+
+def _respelled(s: Column) -> Column:
+    for pattern, replacement in SPELLINGS:
+        s = F.regexp_replace(s, pattern, replacement)
+    return s
+
+
 def _g(s: Column, pattern: str, i: int) -> Column:
     v = F.regexp_extract(s, pattern, i)
     return F.when(v != "", v)
@@ -59,6 +80,7 @@ def _month_number(name: Column) -> Column:
 
 def parse_any_timestamp(s: Column) -> Column:
     """The strict reading when it applies, else the broad one; null if neither fits."""
+    strict, s = parse_mixed_timestamp(s), _respelled(s)
     yf_h, yf_m, yf_s, yf_ok = _time_parts(s, YEAR_FIRST, 4)
     year_first = F.when(
         s.rlike(YEAR_FIRST) & yf_ok,
@@ -106,7 +128,7 @@ def parse_any_timestamp(s: Column) -> Column:
             nd_s,
         ),
     )
-    return F.coalesce(parse_mixed_timestamp(s), year_first, year_last, day_name, name_day)
+    return F.coalesce(strict, year_first, year_last, day_name, name_day)
 
 
 def timestamp_form(s: Column) -> Column:
@@ -117,7 +139,7 @@ def timestamp_form(s: Column) -> Column:
     return (
         F.when(parse_mixed_timestamp(s).isNotNull(), F.lit("fixed"))
         .when(parse_any_timestamp(s).isNull(), F.lit("unreadable"))
-        .when(s.rlike(YEAR_FIRST), F.lit("year_first"))
-        .when(s.rlike(YEAR_LAST), F.lit("year_last"))
+        .when(_respelled(s).rlike(YEAR_FIRST), F.lit("year_first"))
+        .when(_respelled(s).rlike(YEAR_LAST), F.lit("year_last"))
         .otherwise(F.lit("month_name"))
     )

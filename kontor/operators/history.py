@@ -1,4 +1,4 @@
-"""What was true when: addresses over time, and month ends as they were booked."""
+"""What was true when: addresses, overdrafts, month ends as they were booked, and activity by cohort."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kontor.operators.ordering import with_running_sum
 from kontor.operators.star import ADDRESS_ATTRIBUTES
 from kontor.operators.timeseries import BALANCE_TYPE
 
@@ -80,3 +81,48 @@ def month_end_restatements(ledger: DataFrame) -> DataFrame:
     return differing.select("account_id", F.explode(F.sequence("month", until, F.expr("interval 1 month"))).alias("month"), "booked_balance", "final_balance").select(
         "account_id", F.last_day("month").alias("month_end"), "booked_balance", "final_balance"
     )
+
+
+def overdraft_periods(ledger: DataFrame, opening: DataFrame) -> DataFrame:
+    """When each account was below zero: account_id, overdrawn_from, overdrawn_until, lowest_balance.
+
+    The balance is the declared opening (account_id, opening_balance; 0 if
+    missing) and all deltas up to an event time; events of one time count
+    together.  A period ends at the next event time with a balance of zero or
+    more, which is null while there is none.
+
+    Both running sums, of the balance and of the times without an overdraft, are
+    split within an account.  Times of one unbroken overdraft have the same
+    second sum, and the time that ends it has one more.
+    """
+    delta = F.sum(F.coalesce("available_balance_delta", F.lit(0))).alias("delta")
+    deltas = ledger.where("balance_event_date is not null").groupBy("account_id", F.col("balance_event_date").alias("time")).agg(delta)
+    order = [F.col("account_id"), F.col("time")]
+    known = opening.select(F.col("account_id").alias("_known"), "opening_balance")
+    run = with_running_sum(deltas, "account_id", order, "delta").join(known, F.col("account_id") == F.col("_known"), "left")
+    balance = (F.coalesce("opening_balance", F.lit(0)) + F.col("running_sum")).cast(BALANCE_TYPE)
+    balances = run.select("account_id", "time", balance.alias("balance"), F.when(balance < 0, 0).otherwise(1).alias("fine"))
+    periods = with_running_sum(balances, "account_id", order, "fine").groupBy("account_id", (F.col("running_sum") - F.col("fine")).alias("period"))
+    return periods.agg(
+        F.min(F.when(F.col("fine") == 0, F.col("time"))).alias("overdrawn_from"),
+        F.max(F.when(F.col("fine") == 1, F.col("time"))).alias("overdrawn_until"),
+        F.min("balance").alias("lowest_balance"),
+    ).where("overdrawn_from is not null").drop("period")
+
+
+def registration_cohorts(ledger: DataFrame) -> DataFrame:
+    """Active accounts per registration month and later month: cohort_month, activity_month, cohort_accounts, active_accounts.
+
+    An account belongs to the month of its first registration date and is active
+    in every month with an event.  Months run to the latest event of the ledger,
+    quiet ones included; accounts without a registration date are left out.
+    """
+    registered = ledger.groupBy("account_id").agg(F.trunc(F.min("registration_date"), "month").alias("cohort_month")).where("cohort_month is not null")
+    active = ledger.where("balance_event_date is not null").select(F.col("account_id").alias("_account"), F.trunc("balance_event_date", "month").alias("activity_month")).distinct()
+    counts = registered.join(active, F.col("account_id").eqNullSafe(F.col("_account"))).groupBy("cohort_month", "activity_month").agg(F.count("*").alias("_active"))
+    last = ledger.agg(F.trunc(F.max("balance_event_date"), "month").alias("last"))
+    cohorts = registered.groupBy("cohort_month").agg(F.count("*").alias("cohort_accounts")).join(F.broadcast(last)).where("cohort_month <= last")  # one row
+    months = cohorts.withColumn("activity_month", F.explode(F.sequence("cohort_month", "last", F.expr("interval 1 month"))))
+    return months.join(counts, ["cohort_month", "activity_month"], "left").select(
+        "cohort_month", "activity_month", "cohort_accounts", F.coalesce("_active", F.lit(0)).cast("long").alias("active_accounts")
+    )

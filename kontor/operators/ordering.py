@@ -106,7 +106,7 @@ def with_running_sum(
 ) -> DataFrame:
     """Add ``name`` = the sum of ``value`` over the rows of the same ``segment``
     up to and including this row, in ``order`` (a total order that starts
-    with the segment column).
+    with the segment column).  Null is a segment, too.
 
     A segment holding a third of all rows is still split across tasks: the
     rows are range-sorted and written once (as for :func:`with_position`),
@@ -137,7 +137,9 @@ def with_running_sum(
     )
     inside = Window.partitionBy(_PID, segment).orderBy(_MID).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = tagged.withColumn("_local", F.sum(v).over(inside))
-    out = local.join(carry, [_PID, segment], "inner").withColumn(name, F.col("_carry") + F.col("_local"))
+    carry = carry.select(F.col(_PID).alias("_part_pid"), F.col(segment).alias("_part_segment"), "_carry")
+    same = (F.col(_PID) == F.col("_part_pid")) & F.col(segment).eqNullSafe(F.col("_part_segment"))
+    out = local.join(carry, same, "inner").withColumn(name, F.col("_carry") + F.col("_local"))
     cols = [F.col(c) for c in df.columns] + [F.col(name)]
     if position:
         counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))

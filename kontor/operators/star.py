@@ -85,6 +85,23 @@ def event_facts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     )
 
 
+def keyed_facts(ledger: DataFrame, dates: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Facts with surrogate keys in place of natural keys, not numbered yet.
+
+    Each ledger row pairs with every dim_accounts row of its account_id, so
+    an account number held by k tuples repeats its rows k times.  The date
+    key is matched on the exact timestamp, null to the null row.
+    """
+    amounts = ["available_balance_delta", "available_balance"]
+    rows = ledger.select("src_row", "account_id", "balance_event_date", "client_id", *amounts)
+    acc = accounts.select(F.col("account_id").alias("_acc"), "dim_account_id")
+    dts = dates.select(F.col("event_date").alias("_ts"), "dim_date_id")
+    joined = rows.join(acc, rows["account_id"].eqNullSafe(acc["_acc"]), "inner").join(
+        dts, rows["balance_event_date"].eqNullSafe(dts["_ts"]), "left"
+    )
+    return joined.select("src_row", "balance_event_date", "dim_date_id", "dim_account_id", "client_id", *amounts)
+
+
 FACT_ORDERS = ("chronological", "reverse_source")
 
 
@@ -95,47 +112,19 @@ def fact_transactions(
     order: str = "chronological",
     first_id: int = 1,
 ) -> DataFrame:
-    """Facts: surrogate keys in place of natural keys, both amounts, numbered rows.
+    """The numbered facts: :func:`keyed_facts` with transaction_id from ``first_id``.
 
-    Each ledger row pairs with every dim_accounts row of its account_id, so
-    an account number held by k tuples repeats its rows k times.  The date
-    key is matched on the exact timestamp, null to the null row.
     ``order='chronological'`` numbers by (event time, null last; src_row;
     dim_account_id), ``'reverse_source'`` by (src_row descending;
-    dim_account_id).  Numbers start at ``first_id``.
+    dim_account_id).
     """
     if order not in FACT_ORDERS:
         raise ValueError(f"order must be one of {FACT_ORDERS}")
-    rows = ledger.select(
-        "src_row",
-        "account_id",
-        "balance_event_date",
-        "client_id",
-        "available_balance_delta",
-        "available_balance",
-    )
-    acc = accounts.select(F.col("account_id").alias("_acc"), "dim_account_id")
-    dts = dates.select(F.col("event_date").alias("_ts"), "dim_date_id")
-    joined = rows.join(acc, rows["account_id"].eqNullSafe(acc["_acc"]), "inner").join(
-        dts, rows["balance_event_date"].eqNullSafe(dts["_ts"]), "left"
-    )
     if order == "chronological":
         ordering = [F.col("balance_event_date").asc_nulls_last(), F.col("src_row").asc(), F.col("dim_account_id").asc()]
     else:
         ordering = [F.col("src_row").desc(), F.col("dim_account_id").asc()]
-    numbered = with_position(
-        joined.select(
-            "src_row",
-            "balance_event_date",
-            "dim_date_id",
-            "dim_account_id",
-            "client_id",
-            "available_balance_delta",
-            "available_balance",
-        ),
-        ordering,
-        "_n",
-    )
+    numbered = with_position(keyed_facts(ledger, dates, accounts), ordering, "_n")
     return numbered.select(
         (F.col("_n") + F.lit(first_id - 1)).alias("transaction_id"), *columns("fact_transactions")[1:]
     )

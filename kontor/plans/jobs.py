@@ -247,7 +247,13 @@ def check_primary_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.check_foreign_key(star_schema(spark, tables_dir).tables())
+    """No link needs the facts' numbers, so they are not sorted for it."""
+    ledger = cleaned(spark, tables_dir)
+    accounts, dates = star_ops.dim_accounts(ledger), star_ops.dim_dates(ledger)
+    return quality.check_foreign_key({
+        "dim_clients": star_ops.dim_clients(ledger), "dim_addresses": star_ops.dim_addresses(ledger), "dim_accounts": accounts, "dim_dates": dates,
+        "fact_transactions": star_ops.keyed_facts(ledger, dates, accounts),
+    })
 
 
 def check_column_limits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,6 +340,17 @@ def month_end_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.month_end_restatements(type_ledger(raw_events(spark, tables_dir), keep=["delivered_at"]))
 
 
+def overdraft_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each account was overdrawn, for how long and how deeply."""
+    ledger = wh.materialize(_typed(spark, tables_dir).select("account_id", "balance_event_date", "available_balance_delta"), "events")
+    return history.overdraft_periods(ledger, read_table(spark, tables_dir, "opening_balances"))
+
+
+def registration_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Of the accounts registered in a month, how many are active in each later month."""
+    return history.registration_cohorts(wh.materialize(_typed(spark, tables_dir).select("account_id", "registration_date", "balance_event_date"), "events"))
+
+
 # -------------------------------------------------------- time series
 
 def daily_balances(spark: SparkSession, tables_dir: str) -> DataFrame:

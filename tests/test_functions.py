@@ -114,3 +114,12 @@ def test_broad_reader_extends_the_strict_one(spark):
         dt.datetime(2025, 3, 4, 10, 0),
         None,
     ]
+
+
+def test_broad_reader_knows_common_spellings(spark):
+    values = {
+        "20250304": dt.datetime(2025, 3, 4), "20250304 10:15": dt.datetime(2025, 3, 4, 10, 15), "3/4/25": dt.datetime(2025, 3, 4), "3/4/69": dt.datetime(1969, 3, 4),
+        "2025-03-04T10:00:00+02:00": dt.datetime(2025, 3, 4, 10), "Tue, 4 Mar 2025": dt.datetime(2025, 3, 4), "Mar 2025": dt.datetime(2025, 3, 1),
+        "March 4th 2025": dt.datetime(2025, 3, 4), "4th March 2025 5:30 pm": dt.datetime(2025, 3, 4, 17, 30), "20251304": None, "Mart 2025": None, "2025": None,
+    }
+    assert dict(zip(values, _one(spark, list(values), parse_any_timestamp))) == values

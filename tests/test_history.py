@@ -8,11 +8,13 @@ from decimal import Decimal
 
 import pytest
 
+from kontor.operators import history
 from kontor.operators.clean import type_ledger
 from kontor.operators.components import connected_components
 from kontor.operators.history import client_address_history, month_end_restatements
 from kontor.operators.people import IDENTIFYING, resolve_clients
 from kontor.plans import jobs
+from kontor.sources import read_table
 
 FOLDERS = ["sf0.001", "odd"]
 
@@ -156,3 +158,64 @@ def test_reports_store_only_the_columns_they_read(spark, small, monkeypatch):
 
 def test_first_rows_keep_the_client_ids_of_the_whole_ledger(spark, small, ledgers):
     assert [tuple(r) for r in jobs.ledger_head(spark, small).collect()] == [tuple(r) for r in ledgers["sf0.001"][1][:20]]
+
+
+def _overdrafts(rows, opening):
+    """(account_id, event time, delta) to the periods below zero."""
+    accounts, out = defaultdict(lambda: defaultdict(Decimal)), set()
+    for account, time, delta in rows:
+        if time:
+            accounts[account][time] += delta or 0
+    for account, deltas in accounts.items():
+        balance, since, lowest = opening.get(account) or Decimal(0), None, None
+        for time in sorted(deltas):
+            balance += deltas[time]
+            if balance < 0:
+                since, lowest = since or time, min(balance, lowest or 0)
+            elif since:
+                out.add((account, since, time, lowest))
+                since = lowest = None
+        if since:
+            out.add((account, since, None, lowest))
+    return out
+
+
+def test_overdrafts_end_at_zero(spark):
+    at = lambda h: dt.datetime(2025, 1, 1, h)
+    moves = [("A", 1, "-5"), ("A", 2, "-3"), ("A", 3, "8"), ("A", 4, "-1"), ("B", 1, "-9"), ("B", 2, "-2"), (None, 1, "-1"), (None, 1, "3"), (None, 2, "-4"), ("C", 5, None)]
+    rows = [(a, at(h), Decimal(d) if d else None) for a, h, d in moves] + [("B", None, Decimal(-50))]
+    ledger = spark.createDataFrame(rows, "account_id string, balance_event_date timestamp_ntz, available_balance_delta decimal(18,2)")
+    opening = {"B": Decimal(10), "C": None, "Z": Decimal(-4)}
+    found = {tuple(r) for r in history.overdraft_periods(ledger, spark.createDataFrame(list(opening.items()), "account_id string, opening_balance decimal(18,2)")).collect()}
+    assert found == _overdrafts(rows, opening) == {
+        ("A", at(1), at(3), Decimal(-8)), ("A", at(4), None, Decimal(-1)), ("B", at(2), None, Decimal(-1)), (None, at(2), None, Decimal(-2))
+    }
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_overdrafts_match_plain_python(spark, ledgers, name):
+    folder, rows = ledgers[name]
+    opening = {r.account_id: r.opening_balance for r in read_table(spark, folder, "opening_balances").collect()}
+    found = [tuple(r) for r in jobs.overdraft_periods(spark, folder).collect()]
+    want = _overdrafts([(r.account_id, r.balance_event_date, r.available_balance_delta) for r in rows], opening)
+    assert want and len(found) == len(want) and set(found) == want
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_cohorts_match_plain_python(spark, ledgers, name):
+    folder, rows = ledgers[name]
+    month = lambda t: dt.date(t.year, t.month, 1)
+    registered, active = {}, defaultdict(set)
+    for r in rows:
+        if r.registration_date:
+            registered[r.account_id] = min(registered.get(r.account_id, r.registration_date), r.registration_date)
+        if r.balance_event_date:
+            active[r.account_id].add(month(r.balance_event_date))
+    last, want = max(m for months in active.values() for m in months), set()
+    for cohort in {month(t) for t in registered.values()}:
+        members = [a for a, t in registered.items() if month(t) == cohort]
+        at = cohort
+        while at <= last:
+            want.add((cohort, at, len(members), sum(at in active[a] for a in members)))
+            at = dt.date(at.year + at.month // 12, at.month % 12 + 1, 1)
+    assert want and {tuple(r) for r in jobs.registration_cohorts(spark, folder).collect()} == want
