@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from kontor.operators import history, kpis, people, profile, quality, timeseries
+from kontor.operators import history, kpis, people, profile, quality, repair, timeseries
 from kontor.operators.clean import clean_ledger as _clean
-from kontor.operators.clean import type_ledger, unparsed_values
+from kontor.operators.clean import type_ledger, unparsed_values, with_client_ids
 from kontor.operators.keys import client_keys as _client_keys
 from kontor.operators.star import Star, build_star
 from kontor.operators import star as star_ops
 from kontor.plans import conformed, incremental, sinks
 from kontor.plans import warehouse as wh
-from kontor.plans.versions import read_version
+from kontor.plans.versions import publish, read_version
 from kontor.schemas import ALL_TABLES, AMOUNT_COLUMNS, RAW_COLUMNS, TIMESTAMP_COLUMNS, columns
 from kontor.session import scratch_path
 from kontor.sources import raw_ledger, read_ledger_events, read_table
@@ -472,3 +472,12 @@ def conformed_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
     accounts = t["dim_accounts"].select("dim_account_id", "registration_date", "acc_currency_code")
     named = t["fact_transactions"].join(accounts, "dim_account_id").join(t["dim_clients"].select("client_id", "email"), "client_id")
     return named.select(*columns("fact_transactions"), "registration_date", "acc_currency_code", "email")
+
+
+def repair_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correct misread event times and amounts, and store the ledger and its warehouse; returns the changed rows."""
+    db = fresh_database(spark, "repaired")
+    repaired = wh.materialize(repair.repaired_ledger(raw_events(spark, tables_dir)), "repaired")
+    ledger = wh.materialize(with_client_ids(repaired), "ledger")
+    publish({**wh.warehouse_of(ledger).tables(), "ledger": ledger}, db)
+    return repaired.where("changed").select("src_row", *repair.REPAIRED)

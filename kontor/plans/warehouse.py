@@ -48,7 +48,11 @@ def build_warehouse(raw: DataFrame, fact_order: str = "chronological") -> Wareho
     ``raw`` has src_row and the 19 business columns with tokens as nulls.
     Nothing is written except the intermediate checkpoints.
     """
-    ledger = materialize(clean_ledger(raw), "ledger")
+    return warehouse_of(materialize(clean_ledger(raw), "ledger"), fact_order)
+
+
+def warehouse_of(ledger: DataFrame, fact_order: str = "chronological") -> Warehouse:
+    """The six tables of a cleaned ledger, which should be materialized."""
     star = build_star(ledger, fact_order)
     return Warehouse(ledger, star, daily_balances(star.fact_transactions, star.dim_dates))
 
