@@ -6,9 +6,10 @@ two permutations (four values) put documents into buckets.
 
 Documents with equal shingle sets are one class from the start; only class
 representatives go on.  In every bucket one member is compared with the
-others instead of all pairs, and what it links is joined.  Only members that
-such rounds leave apart are compared one by one, so a group of thousands of
-copies costs a few comparisons each and no link between groups is lost.
+others instead of all pairs, and what it links is joined.  Buckets whose members
+such rounds leave apart go to one task each with the members' full sets.  There
+a matrix product gives all similarities, and only the few links that join groups
+come back.  A crowded bucket is first split by a second band that its members share.
 """
 
 from __future__ import annotations
@@ -26,6 +27,10 @@ from kontor.llm.tables import read_table, written
 #: Two documents at the similarity of 0.8 miss all bands once in over a million times.
 BANDS, PERMUTATIONS = 28, 2
 ROUNDS = 2
+#: A bucket with more members that are still apart is split by a further band.
+CROWDED = 20_000
+#: Rows and columns of the matrices that a task multiplies at once.
+ROWS, COLUMNS = 512, 4096
 #: A random number for every byte, and an odd factor for every permutation.
 _random = np.random.default_rng(20)
 BYTES = _random.integers(1 << 62, dtype=np.uint64) ^ _random.integers(1 << 63, size=256, dtype=np.uint64)
@@ -141,6 +146,83 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(sizes & (100 * shared >= percent * (total - shared))).select("a", "b")
 
 
+def joining_links(groups: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that join the ``groups`` of a bucket's members as far as all links among them would."""
+    sizes = np.array([len(s) for s in sets])
+    shingles, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = np.cumsum(counts > 1) - 1  # a shingle that one member alone has adds nothing
+    member = np.repeat(np.arange(len(sets)), sizes)[counts[column] > 1]
+    column = shared[column[counts[column] > 1]]
+    labels, links = np.unique(groups, return_inverse=True)[1], []
+    for first in range(0, len(sets), ROWS):
+        common = np.zeros((min(ROWS, len(sets) - first), len(sets)), np.float32)
+        for left in range(0, column.max(initial=-1) + 1, COLUMNS):
+            inside = (column >= left) & (column < left + COLUMNS)
+            matrix = np.zeros((len(sets), min(COLUMNS, column.max() + 1 - left)), np.float32)
+            matrix[member[inside], column[inside] - left] = 1
+            common += matrix[first : first + ROWS] @ matrix.T
+        common = common.astype(np.int64)
+        alike = 100 * common >= percent * (sizes[first : first + ROWS, None] + sizes - common)
+        for row, near in enumerate(alike, first):
+            while (apart := near & (labels != labels[row])).any():
+                other = int(np.argmax(apart))
+                links.append((row, other))
+                labels[labels == labels[other]] = labels[row]
+    return links
+
+
+def _links_in_buckets(members: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join the groups within each bucket; ``members`` has bucket, id, group and shingles."""
+
+    def linked(parts: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(parts)
+        groups = rows.column("group").to_numpy()
+        if (groups != groups[0]).any():
+            ids = rows.column("id").to_numpy()
+            sets = [s.values.to_numpy() for s in rows.column("shingles")]
+            found = np.array(joining_links(groups, sets, percent), np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_pydict({"a": pa.array(ids[found[:, 0]]), "b": pa.array(ids[found[:, 1]])})
+
+    def worked(batches: Iterator[pa.RecordBatch]):
+        bucket, held = None, []
+        for batch in batches:
+            buckets = batch.column("bucket").to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(buckets)) + 1), len(buckets)]
+            for first, end in zip(edges[:-1], edges[1:]):
+                if end > first and held and buckets[first] != bucket:
+                    yield from linked(held)
+                    held = []
+                if end > first:
+                    bucket = buckets[first]
+                    held.append(batch.slice(first, end - first))
+        if held:
+            yield from linked(held)
+
+    ordered = members.select("bucket", "id", "group", "shingles").repartition("bucket").sortWithinPartitions("bucket")
+    return ordered.mapInArrow(worked, "a long, b long")
+
+
+def _meeting(grouped: DataFrame) -> DataFrame:
+    """Rows of buckets whose members are in several groups, with the bucket's number of members."""
+    counts = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.count("*").alias("members"))
+    return grouped.join(counts.where("low < high").select("bucket", "members"), "bucket")
+
+
+def _left_apart(grouped: DataFrame) -> DataFrame:
+    """bucket, id and group where groups still meet; crowded buckets are split by what else their members share.
+
+    Documents at the similarity of 0.8 share over ten bands on average, so a
+    second common band is as good as certain.
+    """
+    mixed = written(_meeting(grouped), "apart")
+    crowded = mixed.where(F.col("members") > CROWDED)
+    if crowded.isEmpty():
+        return mixed
+    other = grouped.select("id", F.col("bucket").alias("other"))
+    split = crowded.join(other, "id").where("bucket != other").select(F.xxhash64("bucket", "other").alias("bucket"), "id", "group")
+    return mixed.where(F.col("members") <= CROWDED).unionByName(_meeting(split))
+
+
 def components(links: DataFrame) -> DataFrame:
     """Node and group, the smallest node that its links (a, b) lead to, for all linked nodes."""
     both = links.select("a", "b").union(links.select("b", "a")).distinct()
@@ -182,12 +264,10 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
             chosen = F.min_by(F.struct("id", "group"), F.xxhash64("id", F.lit(number)))
             leaders = grouped.groupBy("bucket").agg(chosen.alias("leader"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
             pairs = grouped.join(leaders, "bucket").where("group != leader.group").select(F.col("id").alias("a"), F.col("leader.id").alias("b"))
+            found = _linked(pairs.distinct(), sets, percent)
         else:
-            mixed = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("bucket")
-            left = written(grouped.join(mixed, "bucket"), "apart")
-            other = left.select("bucket", F.col("id").alias("b"), F.col("group").alias("other"))
-            pairs = left.join(other, "bucket").where("id < b and group != other").select(F.col("id").alias("a"), "b")
-        found = written(_linked(pairs.distinct(), sets, percent), "links")
+            found = _links_in_buckets(_left_apart(grouped).join(sets, "id"), percent)
+        found = written(found, "links")
         if not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = components(links)

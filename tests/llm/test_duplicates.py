@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter
 
+from kontor.llm import near_duplicates as near_duplicates_module
 from kontor.llm.fingerprints import with_next_text
 from kontor.llm.near_duplicates import keep_one_of_each, near_duplicates
 from kontor.llm.repeats import remove_repeats, without_repeats
@@ -54,6 +55,22 @@ def test_chain_of_changed_copies_is_one_component(spark):
     assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == components(texts)
 
 
+def test_groups_of_near_copies_match_all_pairs(spark, monkeypatch):
+    """Copies of a few texts with up to a quarter of the words changed, so many pairs lie near the limit."""
+    draw, texts = random.Random(9), {}
+    for base in range(3):
+        words = [f"w{base}x{draw.randrange(300)}" for _ in range(120)]
+        for _ in range(70):
+            first, n = draw.randrange(90), draw.randrange(30)
+            texts[len(texts)] = " ".join([*words[:first], *(f"n{draw.randrange(10**6)}" for _ in range(n)), *words[first + n :]])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4)
+    want = components(texts)
+    assert len(set(want.values())) > 3
+    for crowded in (near_duplicates_module.CROWDED, 5):  # with the second, most buckets are split
+        monkeypatch.setattr(near_duplicates_module, "CROWDED", crowded)
+        assert {r.doc_id: r.component_id for r in near_duplicates(docs).collect()} == want
+
+
 def without(texts, length=50):
     seen, left = set(), {}
     for i in sorted(texts):
