@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.llm.pieces import text_slices
-from kontor.llm.tables import read_table
+from kontor.llm.tables import read_table, written
 
 WORD = re.compile(r"\w+")
 CELLS = 1 << 16
@@ -49,16 +49,18 @@ def features(word: str) -> tuple[int, int, int]:
     return tuple(zlib.crc32(f"{kind}{part}".encode()) % CELLS for kind, part in (("w", word), ("a", word[:4]), ("z", word[-4:])))
 
 
-def forward_backward(scores: Sequence[np.ndarray], links: np.ndarray) -> list[np.ndarray]:
-    """Each word's chance of the toxic state, given its sequence's scores (log odds without neighbours).
+def forward_backward(scores: Sequence[np.ndarray], links: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each word's chance of the toxic state, and how many neighbours of each two states to expect.
 
-    All sequences take a step together; the longest come first, so finished
-    ones drop off the end.
+    ``scores`` holds the log odds of every word of each sequence without its
+    neighbours.  All sequences take a step together; the longest come first, so
+    finished ones drop off the end.
     """
     order = sorted(range(len(scores)), key=lambda i: -len(scores[i]))
     lengths = np.array([len(scores[i]) for i in order], np.int64)
+    neighbours = np.zeros((2, 2))
     if not len(lengths) or not lengths[0]:
-        return [np.zeros(0) for _ in scores]
+        return [np.zeros(0) for _ in scores], neighbours
     active = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")
     first = np.concatenate([[0], np.cumsum(active)])
     flat = np.zeros(first[-1])  # step after step, each with its active sequences
@@ -73,14 +75,16 @@ def forward_backward(scores: Sequence[np.ndarray], links: np.ndarray) -> list[np
         forward[first[t] : first[t + 1]] *= (turn + before * stay) / (stay_clean + before * back)
     for t in range(len(active) - 2, -1, -1):
         n = active[t + 1]
-        ahead = after[first[t + 1] : first[t + 2]] * odds[first[t + 1] : first[t + 2]]
+        before, ahead = forward[first[t] : first[t] + n], after[first[t + 1] : first[t + 2]] * odds[first[t + 1] : first[t + 2]]
         after[first[t] : first[t] + n] = (back + ahead * stay) / (stay_clean + ahead * turn)
+        both = np.array([[np.full(n, stay_clean), turn * ahead], [before * back, before * stay * ahead]])
+        neighbours += (both / both.sum((0, 1))).sum(2)
     both = forward * after
     chance = both / (1 + both)
     found: list[np.ndarray] = [np.zeros(0)] * len(scores)
     for at, i in zip(where, order):
         found[i] = chance[at]
-    return found
+    return found, neighbours
 
 
 def _labelled_words(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
@@ -94,6 +98,17 @@ def _labelled_words(texts: list[list[str]], toxic: np.ndarray) -> set[str]:
     return {part for part, (a, b) in seen.items() if b >= least and b / marked > 30 * (a + 0.5) / clean}
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, rows: int = SAMPLE) -> DataFrame:
+    """text and toxic of up to ``rows`` labelled documents of each class.
+
+    They are chosen by a hash of the doc_id from ``labels`` (doc_id, toxic)
+    alone, so only their texts are fetched, in one pass over ``documents``.
+    """
+    drawn = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows).select("doc_id", "toxic") for label in (0, 1)]
+    few = F.broadcast(drawn[0].union(drawn[1]))  # at most 2 * rows ids
+    return written(documents.join(few, "doc_id").select("text", "toxic"), "labelled")
+
+
 def fit_toxicity(labelled: DataFrame, rows: int = SAMPLE, passes: int = 80) -> ToxicityModel:
     """Fits the field on at most ``rows`` toxic and ``rows`` clean rows of ``labelled`` (text, toxic).
 
@@ -128,7 +143,7 @@ def fit_toxicity(labelled: DataFrame, rows: int = SAMPLE, passes: int = 80) -> T
     model = _climb(cells, tags, passes)
 
     known: dict[str, float] = {}
-    chances = forward_backward([_word_scores(words, model, known) for words in texts], model.links)
+    chances, _ = forward_backward([_word_scores(words, model, known) for words in texts], model.links)
     return model._replace(scale=_fit_scale(np.array([_evidence(c) for c in chances]), toxic))
 
 
@@ -140,12 +155,10 @@ def _climb(cells: np.ndarray, tags: np.ndarray, passes: int) -> ToxicityModel:
     for _ in range(passes):
         scores = (weights[cells].sum(1) + bias).reshape(tags.shape)
         moves = np.exp(links)
-        chance = np.array(forward_backward(list(scores), moves))
+        chances, expected = forward_backward(list(scores), moves)
+        chance = np.array(chances)
         wrong = (tags - chance).ravel()
         slope = np.bincount(cells.ravel(), np.repeat(wrong, 3), CELLS) - 0.02 * weights
-        # Neighbouring chances taken as independent: close enough where words are clearly one or the other.
-        here, there = np.stack([1 - chance, chance])[:, None, :, :-1], np.stack([1 - chance, chance])[None, :, :, 1:]
-        expected = (here * there).sum((2, 3))
         slopes = [slope, wrong.sum(), pairs - expected - 0.5 * links]
         steps = [s + g * g for s, g in zip(steps, slopes)]
         weights = weights + 0.5 * slopes[0] / np.sqrt(steps[0])
@@ -191,7 +204,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
             for first, texts in text_slices(batch.column("text").to_pylist()):
                 if len(known) > 1_000_000:
                     known.clear()
-                chances = forward_backward([_word_scores(WORD.findall(t.lower()), model, known) for t in texts], model.links)
+                chances, _ = forward_backward([_word_scores(WORD.findall(t.lower()), model, known) for t in texts], model.links)
                 rows = []
                 for text, chance in zip(texts, chances):
                     constant, strongest, number = model.scale
@@ -221,7 +234,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(documents.join(labels, "doc_id"))
+    model = fit_toxicity(labelled_texts(documents, labels))
     score = F.col("toxicity.score")
     return score_toxicity(documents, model).select(
         F.col("doc_id").cast("long").alias("doc_id"), held_out.alias("held_out"), score.alias("score"),

@@ -2,13 +2,15 @@
 
 import re
 from collections import defaultdict
+from itertools import product
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from kontor.llm.licenses import PHRASES, scan_licenses
 from kontor.llm.mixing import mix_sources, mixed_corpus, source_targets, word_count
 from kontor.llm.quality import keep_good_documents, quality_measures
-from kontor.llm.toxicity import fit_toxicity, score_toxicity
+from kontor.llm.toxicity import fit_toxicity, forward_backward, labelled_texts, score_toxicity
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -98,3 +100,29 @@ def test_toxic_words_are_found_in_unseen_texts(spark, nothing):
     assert found[1].score > 0.5 > max(found[2].score, found[3].score)
     assert text[found[1].spans[0].start : found[1].spans[0].end] == "grobnik"
     assert score_toxicity(nothing, model).collect() == []
+
+
+def test_chances_match_full_enumeration():
+    draw = np.random.default_rng(3)
+    links = np.exp(draw.standard_normal((2, 2)))
+    scores = [draw.standard_normal(n) * 2 for n in (3, 0, 5, 1, 5)]
+    chances, neighbours = forward_backward(scores, links)
+    expected = np.zeros((2, 2))
+    for own, found in zip(scores, chances):
+        total, toxic, pairs = 0.0, np.zeros(len(own)), np.zeros((2, 2))
+        for states in product((0, 1), repeat=len(own)):
+            weight = np.exp(sum(s * x for s, x in zip(states, own))) * np.prod([links[a, b] for a, b in zip(states, states[1:])])
+            total, toxic = total + weight, toxic + weight * np.array(states)
+            for a, b in zip(states, states[1:]):
+                pairs[a, b] += weight
+        assert np.allclose(found, toxic / total)
+        expected += pairs / total
+    assert np.allclose(neighbours, expected)
+
+
+def test_labelled_texts_are_drawn_by_id(spark):
+    documents = spark.createDataFrame([(i, f"text {i}") for i in range(50)] + [(3, "again"), (None, "none")], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] + [(90, 1), (41, None)], "doc_id long, toxic int")
+    few = labelled_texts(documents, labels, rows=5).collect()
+    assert {r.toxic for r in few} == {0, 1} and len(few) <= 11 and all(int(r.text.split()[1]) % 2 == r.toxic for r in few if r.text != "again")
+    assert labelled_texts(documents, labels).count() == 41
