@@ -4,19 +4,20 @@ A byte-level BPE never merges across pre-tokens, so a document has as many
 tokens as its pre-tokens have together.  Documents are worked on in slices of
 a few million characters:
 
-* one pass gives each slice's vocabulary, its distinct pre-tokens; over the
-  whole corpus every distinct pre-token is tokenized once, where its slices'
-  rows meet;
+* one pass gives each slice's vocabulary, its distinct pre-tokens, dealt into
+  bins by their hash.  Equal pre-tokens of the whole corpus meet in one bin,
+  where each is tokenized once;
 * a second pass gives each slice's profile, the frequencies of its
   pre-tokens per document as packed numbers;
 * the counts go back to their slice, and the products are summed.
 
-What moves is one row per slice and pre-token, so a word that stands in
-every document is no heavier than a few thousand rows, and no text moves.
+A slice sends one row per bin, so a word that stands in every document is no
+heavier than one entry per slice, and no text moves.
 """
 
 from __future__ import annotations
 
+import hashlib
 import os
 import zlib
 from collections.abc import Iterator
@@ -29,25 +30,39 @@ from pyspark.sql import functions as F
 from kontor.llm.pieces import library_table, split_pieces, text_slices
 from kontor.llm.tables import read_table
 
-VOCABULARY = "slice long, pieces array<string>"
-PROFILE = "slice long, doc_ids array<long>, n_bytes array<long>, ends array<int>, which binary, times binary"
-COUNTS = pa.schema([("slice", pa.int64()), ("at", pa.int32()), ("n", pa.int32())])
+VOCABULARY = "slice binary, bin int, sizes binary, pieces binary"
+PROFILE = "slice binary, doc_ids array<long>, n_bytes array<long>, ends array<int>, which binary, times binary"
 
 
-def _sliced(batches: Iterator[pa.RecordBatch], specials: tuple[str, ...]):
-    """Each slice's key, document ids, texts and pre-tokens.
+def _packed(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with all first bytes together, then all second ones: small numbers compress well."""
+    return np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
 
-    The key is made from the slice's content, so both passes give it the same
-    one wherever and whenever they run.
+
+def _unpacked(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
+
+
+def _parts(data: pa.Buffer, ends: np.ndarray) -> pa.Array:
+    """``data`` cut into one binary value per end."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), data])
+
+
+def _sliced(batches: Iterator[pa.RecordBatch], specials: tuple[str, ...], bins: int):
+    """Each slice's key, document ids, texts, pre-tokens, and the bins of its distinct pre-tokens.
+
+    The key is a digest of the distinct pre-tokens, so both passes give it the
+    same one wherever they run, and slices with one vocabulary may share it.
     """
     for batch in batches:
         ids = batch.column("doc_id").to_pylist()
         for first, texts in text_slices(batch.column("text").to_pylist()):
-            own = ids[first : first + len(texts)]
             pieces, bounds = split_pieces(texts, specials)
-            low = zlib.crc32("\n".join(pieces.dictionary.to_pylist()).encode())
-            key = (zlib.crc32(repr((own, len(pieces))).encode()) << 31) ^ low
-            yield key, own, texts, pieces, bounds
+            names = pieces.dictionary.cast(pa.large_binary()).to_pylist()
+            key = hashlib.blake2b(b"".join(names), digest_size=16)
+            key.update(np.fromiter(map(len, names), np.int64, len(names)).tobytes())
+            into = np.fromiter(map(zlib.crc32, names), np.int64, len(names)) % bins
+            yield key.digest(), ids[first : first + len(texts)], texts, pieces, bounds, into
 
 
 def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -> DataFrame:
@@ -59,52 +74,69 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -
     rows and null ids are counted row by row; other columns are ignored.
     """
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # Several bins for each task of the shuffle, so that tasks get about equally many.
+    bins = 8 * int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def vocabulary(batches):
         _, specials = library_table(tokenizer_path)
-        for key, _, _, pieces, _ in _sliced(batches, specials):
-            yield pa.RecordBatch.from_pydict(
-                {"slice": pa.array([key]), "pieces": pa.array([pieces.dictionary.to_pylist()], pa.list_(pa.string()))}
-            )
+        for key, _, _, pieces, _, into in _sliced(batches, specials, bins):
+            if not len(into):
+                continue
+            order = np.argsort(into, kind="stable")
+            names = pieces.dictionary.take(pa.array(order))
+            ends = np.frombuffer(names.buffers()[1], np.int64)[: len(names) + 1]
+            used, edges = np.unique(into[order], return_index=True)
+            edges = np.append(edges, len(order))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([key] * len(used), pa.binary()), pa.array(used, pa.int32()),
+                _parts(pa.py_buffer(np.diff(ends).astype(np.int32)), 4 * edges), _parts(names.buffers()[2], ends[edges]),
+            ], names=["slice", "bin", "sizes", "pieces"])
 
     def counted(batches):
         table, _ = library_table(tokenizer_path)
         for batch in batches:
-            pieces = batch.column("piece").dictionary_encode()
+            sizes = [np.frombuffer(x, np.int32) for x in batch.column("sizes").to_pylist()]
+            if not sizes:
+                continue
+            ends = np.concatenate([[0], np.cumsum(np.concatenate(sizes), dtype=np.int64)])
+            data = pa.py_buffer(b"".join(batch.column("pieces").to_pylist()))
+            pieces = pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends), data]).dictionary_encode()
             _, n = table.lookup(pieces.dictionary)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("slice"), batch.column("at"), pa.array(n[pieces.indices.to_numpy()].astype(np.int32))],
-                schema=COUNTS,
-            )
+            edges = np.concatenate([[0], np.cumsum([len(x) for x in sizes])])
+            counts = _parts(pa.py_buffer(n[pieces.indices.to_numpy()].astype(np.int32)), 4 * edges)
+            yield pa.RecordBatch.from_arrays([batch.column("slice"), batch.column("bin"), counts], names=["slice", "bin", "n"])
 
     def profile(batches):
         _, specials = library_table(tokenizer_path)
-        for key, own, texts, pieces, bounds in _sliced(batches, specials):
-            which, times, ends = [], [], []
+        for key, own, texts, pieces, bounds, into in _sliced(batches, specials, bins):
+            place = np.empty(len(into), np.int64)  # of each distinct pre-token among the counts that come back
+            place[np.argsort(into, kind="stable")] = np.arange(len(into))
+            every, which, times, ends = place[pieces.indices.to_numpy()], [], [], []
             for a, b in zip(bounds[:-1], bounds[1:]):
-                distinct, n = np.unique(pieces.indices.to_numpy()[a:b], return_counts=True)
-                which.append(distinct)
+                distinct, n = np.unique(every[a:b], return_counts=True)
+                which.append(np.diff(distinct, prepend=0))
                 times.append(n)
                 ends.append(len(distinct))
             yield pa.RecordBatch.from_pydict({
-                "slice": pa.array([key]),
+                "slice": pa.array([key], pa.binary()),
                 "doc_ids": pa.array([own], pa.list_(pa.int64())),
                 "n_bytes": pa.array([[len(t.encode()) for t in texts]], pa.list_(pa.int64())),
                 "ends": pa.array([np.cumsum(ends)], pa.list_(pa.int32())),
-                "which": pa.array([np.concatenate(which).astype(np.int32).tobytes()], pa.binary()),
-                "times": pa.array([np.concatenate(times).astype(np.int32).tobytes()], pa.binary()),
+                "which": pa.array([_packed(np.concatenate(which))], pa.binary()),
+                "times": pa.array([_packed(np.concatenate(times))], pa.binary()),
             })
 
     def summed(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                which, times = np.frombuffer(row["which"], np.int32), np.frombuffer(row["times"], np.int32)
-                found = row["counts"] or []
-                if which.size and len(found) != which.max() + 1:
+                steps, times = _unpacked(row["which"]).astype(np.int64), _unpacked(row["times"])
+                ends = np.concatenate([[0], row["ends"]]).astype(np.int64)
+                reached = np.concatenate([[0], np.cumsum(steps)])
+                which = reached[1:] - np.repeat(reached[ends[:-1]], np.diff(ends))  # steps begin anew in each document
+                n = np.frombuffer(b"".join(c["n"] for c in row["counts"] or []), np.int32).astype(np.int64)
+                if which.size and len(n) != which.max() + 1:
                     raise RuntimeError("the documents changed between the two passes; write them to a table first")
-                n = np.fromiter((c["n"] for c in found), np.int64, len(found))
                 sums = np.concatenate([[0], np.cumsum(n[which] * times)]) if which.size else np.zeros(1, np.int64)
-                ends = np.concatenate([[0], row["ends"]]).astype(np.int64)
                 tokens = sums[ends[1:]] - sums[ends[:-1]]
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(row["doc_ids"], pa.int64()), "n_bytes": pa.array(row["n_bytes"], pa.int64()),
@@ -113,11 +145,10 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -
 
     counts = (
         docs.mapInArrow(vocabulary, VOCABULARY)
-        .select("slice", F.posexplode("pieces").alias("at", "piece"))
-        .repartition("piece")
-        .mapInArrow(counted, "slice long, at int, n int")
+        .repartition("bin")
+        .mapInArrow(counted, "slice binary, bin int, n binary")
         .groupBy("slice")
-        .agg(F.sort_array(F.collect_list(F.struct("at", "n"))).alias("counts"))
+        .agg(F.sort_array(F.collect_set(F.struct("bin", "n"))).alias("counts"))  # slices with one vocabulary have equal counts
     )
     return (
         docs.mapInArrow(profile, PROFILE)

@@ -42,6 +42,15 @@ def test_counts_equal_the_number_of_ids(documents, tokenizer_path, expected):
     assert all(r.over_limit == (r.n_tokens > 100) for r in rows)
 
 
+def test_repeated_slices_are_counted_row_by_row(spark, tokenizer_path, odd_texts, expected):
+    """The same rows stand in each of three partitions, also under other ids and none."""
+    rows = [(i, t) for i, t in odd_texts.items()]
+    parts = [spark.createDataFrame(part, "doc_id long, text string").coalesce(1) for part in (rows, rows, [(None, t) for _, t in rows])]
+    found = sorted((r.doc_id or 0, r.n_bytes, r.n_tokens) for r in count_tokens(parts[0].union(parts[1]).union(parts[2]), tokenizer_path).collect())
+    sizes = [(i, len((t or "").encode()), len(expected[i])) for i, t in odd_texts.items()]
+    assert found == sorted(sizes * 2 + [(0, *size[1:]) for size in sizes])
+
+
 def test_token_files_hold_all_ids_in_order(spark, documents, tokenizer_path, expected, tmp_path):
     write_token_files(documents, str(tmp_path / "files"), tokenizer_path)
     rows = read_token_files(spark, str(tmp_path / "files")).orderBy("part", "chunk", "offset").collect()
