@@ -11,20 +11,28 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Letters of one kind of text: 256 bytes and the end.
+LETTERS = 257
+
 
 class RunIndex:
-    """Index over ``texts``; ``depth`` is the longest match length of interest."""
+    """Index over ``texts``; ``depth`` is the longest match length of interest.
+
+    With ``kinds``, one number from 0 per text, texts match only texts of their kind.
+    """
 
-    def __init__(self, texts: list[bytes], depth: int):
+    def __init__(self, texts: list[bytes], depth: int, kinds: np.ndarray | None = None):
         self.depth = depth
         data = np.frombuffer(b"\0".join(texts) + b"\0", np.uint8).astype(np.int64) + 1
-        ends = np.cumsum([len(t) + 1 for t in texts]) - 1
+        sizes = np.array([len(t) + 1 for t in texts])
+        if kinds is not None:
+            data += LETTERS * np.repeat(kinds, sizes)
+        ends = np.cumsum(sizes) - 1
         data[ends] = 0
         self.data = np.concatenate([data, np.zeros(depth, np.int64)])
-        self.starts = np.concatenate([[0], ends[:-1] + 1])
         order = self._sort_suffixes(data, ends)
 
-        before = data[order - 1]
+        self.size, before = len(data), data[order - 1]
         first = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         last = np.concatenate([first[1:], [len(data)]]) - 1
         self.run_row, self.run_letter = first, before[first]
@@ -42,34 +50,17 @@ class RunIndex:
         n = len(data)
         letters = data + len(ends)
         letters[ends] = np.arange(len(ends))
-        bits = int(letters.max()).bit_length()
-        reach = min(63 // bits, self.depth)  # so many letters fit into the first rank
-        rank = letters
+        reach = min(63 // int(letters.max()).bit_length(), self.depth)  # so many letters fit into the first rank
+        bits, rank = 63 // reach, letters
         for k in range(1, reach):
             rank = rank << bits | letters[np.minimum(np.arange(n) + k, n - 1)]
-        self.same = np.zeros(n, np.int64)
         while True:
             order = np.argsort(rank)
-            new = np.concatenate([[False], rank[order[1:]] != rank[order[:-1]]])
             dense = np.empty(n, np.int64)
-            dense[order] = np.cumsum(new)
-            if reach <= self.depth < 2 * reach:
-                # Positions with equal ``same`` begin with the same ``depth`` letters.
-                ahead = dense[np.minimum(np.arange(n) + self.depth - reach, n - 1)]
-                self.same = dense * n + ahead
-            if dense[order[-1]] == n - 1 and 2 * reach > self.depth:
+            dense[order] = np.cumsum(np.concatenate([[False], rank[order[1:]] != rank[order[:-1]]]))
+            if dense[order[-1]] == n - 1:
                 return order
-            further = dense[np.minimum(np.arange(n) + reach, n - 1)]
-            rank, reach = dense * n + further, 2 * reach
-
-    def least_of_equal(self, values: np.ndarray) -> np.ndarray:
-        """For each text position the smallest value among positions with the same ``depth`` letters."""
-        order = np.argsort(self.same)
-        new = np.flatnonzero(np.concatenate([[True], self.same[order[1:]] != self.same[order[:-1]]]))
-        least = np.minimum.reduceat(values[order], new)
-        out = np.empty_like(values)
-        out[order] = np.repeat(least, np.diff(np.concatenate([new, [len(order)]])))
-        return out
+            rank, reach = dense * n + dense[np.minimum(np.arange(n) + reach, n - 1)], 2 * reach
 
     def _common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Letters that the suffixes at a and b share, up to ``depth``."""
@@ -77,13 +68,15 @@ class RunIndex:
         same = (self.data[a[:, None] + steps] == self.data[b[:, None] + steps]) & (self.data[a[:, None] + steps] > 0)
         return np.where(same.all(1), self.depth, np.argmin(same, 1))
 
-    def matching_statistics(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def matching_statistics(self, texts: list[bytes], kinds: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Per text (row) and position (column): length of the longest match, up to ``depth``, and a place of it."""
         longest = max(map(len, texts))
         letters = np.zeros((len(texts), longest), np.int64)
         for i, text in enumerate(texts):
             letters[i, longest - len(text) :] = np.frombuffer(text, np.uint8)
         letters[np.arange(longest) >= longest - np.array([[len(t)] for t in texts])] += 1
+        if kinds is not None:
+            letters += np.where(letters > 0, LETTERS * kinds[:, None], 0)
         lengths, places = np.zeros_like(letters), np.zeros_like(letters)
         row, length = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.int64)
         place, runs = np.full(len(texts), self.at_first[0]), len(self.run_row)
@@ -105,7 +98,7 @@ class RunIndex:
                 place[jump] = np.where(higher, self.at_last[above], self.at_first[below])
                 length[jump] = np.where(found, np.minimum(length[jump], np.maximum(up, down)), -1)
             row[active] = self.leads_to[run] + row[active] - self.run_row[run]
-            place[active] = (place[active] - 1) % len(self.same)
+            place[active] = (place[active] - 1) % self.size
             length[active] = np.minimum(length[active] + 1, self.depth)
             lengths[:, column], places[:, column] = length, place
         # Texts stand at the right edge; their columns are turned to begin at the left one.

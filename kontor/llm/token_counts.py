@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kontor.llm.packing import packed, unpacked
 from kontor.llm.pieces import library_table, split_pieces, text_slices
 from kontor.llm.tables import read_table
 
@@ -34,15 +35,6 @@ VOCABULARY = "slice binary, bin int, sizes binary, pieces binary"
 PROFILE = "slice binary, doc_ids array<long>, n_bytes array<long>, ends array<int>, which binary, times binary"
 
 
-def _packed(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with all first bytes together, then all second ones: small numbers compress well."""
-    return np.ascontiguousarray(numbers.astype("<i4").view(np.uint8).reshape(-1, 4).T).tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<i4").ravel()
-
-
 def _parts(data: pa.Buffer, ends: np.ndarray) -> pa.Array:
     """``data`` cut into one binary value per end."""
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype(np.int32)), data])
@@ -122,14 +114,14 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, limit: int = 1024) -
                 "doc_ids": pa.array([own], pa.list_(pa.int64())),
                 "n_bytes": pa.array([[len(t.encode()) for t in texts]], pa.list_(pa.int64())),
                 "ends": pa.array([np.cumsum(ends)], pa.list_(pa.int32())),
-                "which": pa.array([_packed(np.concatenate(which))], pa.binary()),
-                "times": pa.array([_packed(np.concatenate(times))], pa.binary()),
+                "which": pa.array([packed(np.concatenate(which), 4)], pa.binary()),
+                "times": pa.array([packed(np.concatenate(times), 4)], pa.binary()),
             })
 
     def summed(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                steps, times = _unpacked(row["which"]).astype(np.int64), _unpacked(row["times"])
+                steps, times = unpacked(row["which"], 4), unpacked(row["times"], 4)
                 ends = np.concatenate([[0], row["ends"]]).astype(np.int64)
                 reached = np.concatenate([[0], np.cumsum(steps)])
                 which = reached[1:] - np.repeat(reached[ends[:-1]], np.diff(ends))  # steps begin anew in each document

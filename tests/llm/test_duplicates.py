@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+
 from kontor.llm import near_duplicates as near_duplicates_module
 from kontor.llm.fingerprints import with_next_text
 from kontor.llm.near_duplicates import keep_one_of_each, near_duplicates
@@ -89,6 +91,21 @@ def test_repeated_passages(documents, odd_texts, nothing):
     assert remove_repeats(nothing).collect() == []
 
 
+def test_passages_with_many_surroundings_and_repeated_ids(spark):
+    """One long phrase between texts that differ, partly repeat each other, or belong to one document's two rows."""
+    draw, phrase = random.Random(3), "a phrase of more than twenty bytes "
+    ends = ["".join(draw.choices("abcdef ", k=draw.randint(5, 45))) for _ in range(12)]
+    texts = {i: draw.choice(ends) + phrase + draw.choice(ends) + draw.choice(("", phrase * 3)) for i in range(150)}
+    rows = [(i, t, "one", "two") for i, t in texts.items()] + [(0, texts[0], "one", "two"), (None, texts[1], "one", "two")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept string, marks string").repartition(5)
+    found = remove_repeats(docs, as_bytes=True).collect()
+    want = without(texts)
+    assert sorted((r.doc_id, bytes(r.kept.text)) for r in found if r.doc_id is not None) == sorted([*want.items(), (0, want[0])])
+    assert [bytes(r.kept.text).decode() for r in found if r.doc_id is None] == [texts[1]]
+    left = without_repeats(docs)
+    assert left.columns == docs.columns and {(r.kept, r.marks) for r in left.collect()} == {("one", "two")}
+
+
 def test_no_task_takes_all_documents_of_a_passage(documents):
     """A window would bring all rows of one anchor into one task."""
     assert "Window" not in remove_repeats(documents)._jdf.queryExecution().toString()
@@ -104,6 +121,12 @@ def test_run_index_finds_the_longest_matches():
         assert found == max((k for k in range(1, 9) if i + k <= len(query) and any(query[i : i + k] in t for t in texts)), default=0)
 
 
+def test_run_index_keeps_kinds_apart():
+    index = RunIndex([b"abcabd", b"xyzxyz"], 4, np.array([0, 1]))
+    lengths, _ = index.matching_statistics([b"cabd", b"cabd", b"xyzx"], np.array([0, 1, 1]))
+    assert lengths.tolist() == [[4, 3, 2, 1], [0, 0, 0, 0], [4, 3, 2, 1]]
+
+
 def test_fingerprint_agreement_estimates_weighted_jaccard(spark):
     from pyspark.sql import functions as F
 
