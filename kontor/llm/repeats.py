@@ -198,7 +198,8 @@ def _repeated_strings(rows: list[tuple[int, int, int, int, bytes]]) -> list[tupl
     Each distinct stretch belongs to the first document that has it; in later
     ones all of it is a repeat.  The owners of an anchor's stretches are
     halved by doc_id again and again: the earlier half is indexed and the
-    later one streamed, so every two owners meet in one index.
+    later one streamed, so every two owners meet in one index.  A stretch of
+    repeats only takes no further part: its strings stand in earlier ones.
     """
     owner: dict[bytes, tuple[int, int]] = {}
     for anchor, doc_id, _, _, text in rows:
@@ -208,16 +209,20 @@ def _repeated_strings(rows: list[tuple[int, int, int, int, bytes]]) -> list[tupl
     new = np.concatenate([[True], anchors[1:] != anchors[:-1]])
     group, number = np.cumsum(new) - 1, np.cumsum(new | np.concatenate([[True], owners[1:] != owners[:-1]]))
     rank = number - number[new][group]  # of the owner among those of the anchor
-    repeated = np.zeros((len(texts), max(map(len, texts)) - LENGTH + 1), bool)
+    strings = np.array([len(t) for t in texts]) - LENGTH + 1
+    repeated = np.zeros((len(texts), strings.max()), bool)
     for level in reversed(range(int(rank.max()).bit_length())):
         half, pair = rank >> level & 1, rank >> level + 1
         both = group * (int(pair.max()) + 1) + pair
-        later = np.flatnonzero(half == 1)
-        earlier = np.flatnonzero((half == 0) & np.isin(both, both[later]))
+        open_ = repeated.sum(axis=1) < strings
+        later = np.flatnonzero(open_ & (half == 1))
+        earlier = np.flatnonzero(open_ & (half == 0) & np.isin(both, both[later]))
+        if not len(earlier):
+            continue
         index = RunIndex([texts[i] for i in earlier], LENGTH, pair[earlier])
-        lengths, _ = index.matching_statistics([texts[i] for i in later], pair[later])
-        strings = lengths.shape[1] - LENGTH + 1
-        repeated[later, :strings] |= lengths[:, :strings] == LENGTH
+        lengths, _ = index.matching_statistics([texts[i] for i in later], pair[later], full=True)
+        width = lengths.shape[1] - LENGTH + 1
+        repeated[later, :width] |= lengths[:, :width] == LENGTH
 
     place, found = {t: i for i, t in enumerate(texts)}, []
     some = repeated.any(axis=1)
@@ -259,17 +264,19 @@ def _cleaned(documents: DataFrame, as_bytes: bool) -> DataFrame:
     """``row``, the columns of ``documents`` without the text, and ``kept``, what remove_repeats says of it."""
     others = F.struct(*[F.col(f"`{c}`") for c in documents.columns if c != "text"])
     rows = documents.select(others.alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    texts = rows.where("doc_id is not null").select("doc_id", "text")
+    named = rows.where("doc_id is not null")
+    texts = named.select("doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0))
     digests = texts.select("doc_id", F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("two"), size.alias("size")).where(F.col("size") >= LENGTH)
     firsts = digests.groupBy("one", "two", "size").agg(F.min("doc_id").alias("first_copy"))
     copies = written(digests.join(firsts, ["one", "two", "size"]).where("first_copy < doc_id").select("doc_id").distinct(), "copies")
 
     shared = _shared_anchors(texts.join(copies, "doc_id", "left_anti")).groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
-    marks = _marks(_stretches(texts.join(shared, "doc_id"))).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("marks"), F.lit(False).alias("whole"))
+    # Both joins take the same columns of the documents, so that Spark shuffles them once.
+    marks = _marks(_stretches(named.join(shared, "doc_id"))).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("marks"), F.lit(False).alias("whole"))
     marks = marks.union(copies.select("doc_id", F.lit(None), F.lit(True)))
 
-    marked = rows.where("doc_id is not null").join(marks, "doc_id", "left").select("row", "text", "marks", "whole")
+    marked = named.join(marks, "doc_id", "left").select("row", "text", "marks", "whole")
     joined = marked.unionByName(rows.where("doc_id is null").select("row", "text"), allowMissingColumns=True)
     kept = F.lit(None).cast(f"struct<text:{'binary' if as_bytes else 'string'},n_bytes:long,n_removed:long,n_spans:long>")
 
