@@ -1,4 +1,5 @@
 import datetime as dt
+import re
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from kontor.functions import (
     weekday_name,
 )
 from kontor.functions.broad_timestamps import parse_any_timestamp
+from kontor.operators.clean import type_ledger
+from kontor.schemas import RAW_COLUMNS
+from kontor.sources import raw_ledger
 
 
 def _one(spark, values, fn, kind="string"):
@@ -123,3 +127,15 @@ def test_broad_reader_knows_common_spellings(spark):
         "March 4th 2025": dt.datetime(2025, 3, 4), "4th March 2025 5:30 pm": dt.datetime(2025, 3, 4, 17, 30), "20251304": None, "Mart 2025": None, "2025": None,
     }
     assert dict(zip(values, _one(spark, list(values), parse_any_timestamp))) == values
+
+
+def test_typing_a_ledger_row_stays_small_enough_to_be_compiled(spark, capsys):
+    """HotSpot interprets methods of more than 8,000 bytes for good."""
+    raw = raw_ledger(spark.range(1).select(F.col("id").alias("src_row"), *[F.col("id").cast("string").alias(c) for c in RAW_COLUMNS]))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        type_ledger(raw).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
