@@ -139,3 +139,10 @@ def test_typing_a_ledger_row_stays_small_enough_to_be_compiled(spark, capsys):
         spark.conf.unset("spark.sql.adaptive.enabled")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_missing_value_tokens_may_be_long_or_of_wide_characters(spark):
+    df = spark.createDataFrame([("日本",), ("日本語",), ("unknown",), ("",), (None,)], "v string")
+    kept = [r[0] for r in df.select(null_tokens_to_null(F.col("v"), ["日本語", "unknown"])).collect()]
+    assert kept == ["日本", None, None, "", None]
+    assert [r[0] for r in df.select(null_tokens_to_null(F.col("v"), [])).collect()] == ["日本", "日本語", "unknown", "", None]
