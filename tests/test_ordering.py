@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from kontor.operators.keys import first_seen_keys, sorted_keys
 from kontor.operators.ordering import with_bucketed_position, with_position, with_rank
+from kontor.operators.star import event_facts
 
 
 def test_position_matches_python_sort_and_ignores_partitioning(spark):
@@ -68,3 +69,24 @@ def test_running_sum_per_segment_matches_python(spark):
         acc[seg] = acc.get(seg, 0) + (v or 0)
         want[i] = (acc[seg], pos)
     assert got == want
+
+
+def test_rows_of_one_account_number_are_multiplied_by_several_tasks(spark):
+    ledger = spark.range(4000).select(
+        F.col("id").alias("src_row"), F.lit("A").alias("account_id"), F.lit(1).alias("client_id"),
+        F.lit("2025-01-01").cast("timestamp_ntz").alias("balance_event_date"), F.lit(1).alias("available_balance_delta"), F.lit(1).alias("available_balance"),
+    )
+    accounts = spark.createDataFrame([("A", 1), ("A", 2), ("B", 3), (None, 4)], "account_id string, dim_account_id long")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        facts = event_facts(ledger, accounts)
+        tasks = facts.groupBy(F.spark_partition_id()).count().collect()
+        pairs = facts.select("transaction_id", "dim_account_id").distinct().count()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(r["count"] for r in tasks) == pairs == 8000
+    assert len(tasks) > 1
