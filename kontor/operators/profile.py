@@ -103,9 +103,15 @@ def group_counts(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def duplicate_rows(df: DataFrame, cols: list[str], order_col: str = "src_row") -> DataFrame:
-    """first_<order_col>, copies for each content of ``cols`` held by several rows."""
+    """first_<order_col>, copies for each content of ``cols`` held by several rows.
+
+    Nearly every content is a group of its own, which a task has to keep.  So all
+    texts of a row are grouped by one digest, each with its length in front.
+    """
+    kinds = dict(df.dtypes)
+    texts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), c), F.lit("-")) for c in cols if kinds[c] == "string"]
     return (
-        df.groupBy(*cols)
+        df.groupBy(F.sha2(F.concat(F.lit(""), *texts), 256), *[c for c in cols if kinds[c] != "string"])
         .agg(F.min(order_col).alias(f"first_{order_col}"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
         .select(f"first_{order_col}", "copies")

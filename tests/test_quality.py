@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from golden import raw_frame
-from kontor.operators import quality
+from kontor.operators import profile, quality
 from kontor.operators.clean import clean_ledger, unparsed_values
 from kontor.operators.star import build_star
 from kontor.sources import raw_ledger
@@ -72,3 +72,12 @@ def test_opening_balance_reconciliation(spark):
     )
     got = sorted(tuple(r) for r in quality.check_opening_balances(ob, s.dim_accounts).collect())
     assert got == [("missing_opening", "A-2"), ("missing_opening", "C-3"), ("null_opening", "A-1"), ("unknown_account", "Q-0")]
+
+
+def test_repeated_rows_are_grouped_by_one_digest(spark):
+    contents = [("1:a", ""), ("1", ":a"), (None, "-"), ("-", None), ("x", None), ("x", None), ("x", ""), ("x", None)]
+    rows = spark.createDataFrame([(i, *c) for i, c in enumerate(contents)], "src_row long, a string, b string")
+    found = profile.duplicate_rows(rows, ["a", "b"])
+    assert [tuple(r) for r in found.collect()] == [(4, 3)]
+    keys = found._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(")[1].split("ENSURE")[0]
+    assert "a#" not in keys.replace("sha", "") and "b#" not in keys, keys
