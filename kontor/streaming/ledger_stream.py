@@ -85,14 +85,21 @@ def day_flows(batch: DataFrame) -> DataFrame:
 
 
 def start_partial_sums(
-    stream: DataFrame, aggregate, log: str, checkpoint: str, available_now: bool = True
+    stream: DataFrame, aggregate, log: str, checkpoint: str, available_now: bool = True, reads: list[str] | None = None
 ) -> StreamingQuery:
-    """Write ``aggregate`` of each micro-batch into ``log/batch_id=N``, idempotently."""
+    """Write ``aggregate`` of each micro-batch into ``log/batch_id=N``, idempotently.
+
+    ``reads`` names the columns that ``aggregate`` uses.  A batch reaches it as
+    finished rows, so all other columns would be read and typed for nothing.
+    """
+    stream = stream.select(*reads) if reads else stream
     writer = stream.writeStream.foreachBatch(_batch_writer(aggregate, log)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
+#: What :func:`daily_change` and :func:`day_flows` read.
+SUMMED = ["account_id", "balance_event_date", "available_balance_delta"]
 SNAPSHOTS = "_compacted"
 
 

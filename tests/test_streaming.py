@@ -59,3 +59,15 @@ def test_streamed_rows_land_once_and_balances_follow_late_rows(spark):
         assert sorted(tuple(r) for r in ls.daily_balances_from_log(spark, log).collect()) == want
         again = {r.event_day.isoformat(): (str(r.positive_flows), str(r.negative_flows)) for r in ls.fund_movement_from_log(spark, flows).collect()}
         assert again == got
+
+
+def test_a_batch_holds_only_the_columns_that_its_sums_read(spark, tmp_path):
+    landing, _ = _land(spark, f"{tmp_path}/landing")
+    seen = []
+
+    def sums(batch):
+        seen.append(batch.columns)
+        return ls.daily_change(batch)
+
+    ls.start_partial_sums(ls.delivery_stream(spark, landing), sums, f"{tmp_path}/log", f"{tmp_path}/state", reads=ls.SUMMED).awaitTermination()
+    assert seen == [ls.SUMMED]
