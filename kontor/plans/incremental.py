@@ -35,6 +35,11 @@ def _null_safe_anti(new: DataFrame, old: DataFrame, cols: list[str]) -> DataFram
     return new.join(old, cond, "left_anti")
 
 
+def _first_rows(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct ``cols`` with their smallest src_row: few rows to compare with those of a table."""
+    return df.groupBy(*cols).agg(F.min("src_row").alias("src_row"))
+
+
 def _shift(df: DataFrame, key: str, base: int) -> DataFrame:
     """Number after the current maximum ``base``."""
     return df.withColumn(key, F.col(key) + F.lit(base))
@@ -47,11 +52,11 @@ def load_delivery(spark: SparkSession, raw: DataFrame, database: str) -> None:
 
 def additions(t: dict[str, DataFrame], raw: DataFrame) -> dict[str, DataFrame]:
     """What ``raw`` adds to each table of the warehouse ``t``, and its new daily balances."""
-    typed = materialize(type_ledger(raw), "delivery")
+    typed = type_ledger(raw)
 
     # Client ids: known names keep theirs, new names follow the maximum.
     known = t["dim_clients"].select(F.col("name").alias("account_holder"), "client_id").distinct()
-    names = typed.select("src_row", "account_holder")
+    names = _first_rows(typed, ["account_holder"])
     new_names = first_seen_keys(
         _null_safe_anti(names, known, ["account_holder"]), ["account_holder"], "client_id"
     ).select("account_holder", "client_id")
@@ -68,15 +73,14 @@ def additions(t: dict[str, DataFrame], raw: DataFrame) -> dict[str, DataFrame]:
 
     def new_members(table: str, attrs: list[str], key: str) -> DataFrame:
         old = t[table].select(*attrs)
-        fresh_rows = ledger.join(old, [ledger[c].eqNullSafe(old[c]) for c in attrs], "left_anti")
-        keyed = first_seen_keys(fresh_rows, attrs, key).select(key, *attrs)
+        keyed = first_seen_keys(_null_safe_anti(_first_rows(ledger, attrs), old, attrs), attrs, key).select(key, *attrs)
         return _shift(keyed, key, _max(t[table], key)).select(*columns(table))
 
     new_accounts = materialize(new_members("dim_accounts", ACCOUNT_ATTRIBUTES, "dim_account_id"), "new_accounts")
     new_addresses = materialize(new_members("dim_addresses", ADDRESS_ATTRIBUTES, "dim_address_id"), "new_addresses")
 
     old_ts = t["dim_dates"].select(F.col("event_date").alias("balance_event_date"))
-    fresh_ts = _null_safe_anti(ledger.select("balance_event_date"), old_ts, ["balance_event_date"])
+    fresh_ts = _null_safe_anti(ledger.select("balance_event_date").distinct(), old_ts, ["balance_event_date"])
     keyed_ts = _shift(sorted_keys(fresh_ts, "balance_event_date", "dim_date_id"), "dim_date_id", _max(t["dim_dates"], "dim_date_id"))
     ts = F.col("event_date")
     new_dates = materialize(
@@ -96,7 +100,7 @@ def additions(t: dict[str, DataFrame], raw: DataFrame) -> dict[str, DataFrame]:
     all_accounts = t["dim_accounts"].unionByName(new_accounts)
     all_dates = t["dim_dates"].unionByName(new_dates)
     first_id = _max(t["fact_transactions"], "transaction_id") + 1
-    new_facts = materialize(fact_transactions(ledger, all_dates, all_accounts, first_id=first_id), "new_facts")
+    new_facts = fact_transactions(ledger, all_dates, all_accounts, first_id=first_id)
 
     new = {
         "dim_clients": new_clients, "dim_addresses": new_addresses, "dim_accounts": new_accounts, "dim_dates": new_dates, "fact_transactions": new_facts,

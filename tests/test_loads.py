@@ -131,3 +131,10 @@ def test_late_events_move_the_first_event(spark):
     facts = spark.sql("SELECT * FROM VALUES (1, 7, 1), (2, 7, 2), (3, 7, 3), (4, 8, 3) AS f(transaction_id, dim_account_id, dim_date_id)")
     rows = {r.dim_account_id: (str(r.first_event), str(r.latest_event), r.fact_count) for r in timeseries.event_extremes(facts, dates).collect()}
     assert rows == {7: ("2024-02-01 10:00:00", "2024-03-02 09:00:00", 3), 8: ("None", "None", 1)}
+
+
+def test_new_members_are_reduced_before_they_meet_the_known_ones(spark):
+    from kontor.plans.incremental import _first_rows
+
+    rows = spark.createDataFrame([(3, "A"), (1, "A"), (2, None), (4, None)], "src_row long, name string")
+    assert {tuple(r) for r in _first_rows(rows, ["name"]).collect()} == {("A", 1), (None, 2)}
