@@ -81,3 +81,16 @@ def test_repeated_rows_are_grouped_by_one_digest(spark):
     assert [tuple(r) for r in found.collect()] == [(4, 3)]
     keys = found._jdf.queryExecution().executedPlan().toString().split("hashpartitioning(")[1].split("ENSURE")[0]
     assert "a#" not in keys.replace("sha", "") and "b#" not in keys, keys
+
+
+def test_stored_ledger_rows_are_narrow_and_tell_unreadable_values(spark):
+    from kontor.operators.clean import unparsed_counts
+    from kontor.plans import warehouse as wh
+
+    # Made-up unreadable texts in a column that is stored typed and in one that is not.
+    unreadable = F.when(F.col("src_row") < 3, "soon")
+    raw = raw_ledger(raw_frame(spark)).withColumns({c: F.coalesce(unreadable, F.col(c)) for c in ("balance_event_date", "birth_date")})
+    ledger = wh.build_warehouse(raw).ledger
+    assert not {"address", "email", "account_holder"} & set(ledger.columns)
+    found = dict(map(tuple, wh._unparsed(raw, ledger).collect()))
+    assert found == dict(map(tuple, unparsed_counts(raw).collect())) and found["balance_event_date"] == found["birth_date"] == 2
