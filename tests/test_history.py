@@ -7,6 +7,7 @@ from collections import defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from kontor.operators import history
 from kontor.operators.clean import type_ledger
@@ -219,3 +220,15 @@ def test_cohorts_match_plain_python(spark, ledgers, name):
             want.add((cohort, at, len(members), sum(at in active[a] for a in members)))
             at = dt.date(at.year + at.month // 12, at.month % 12 + 1, 1)
     assert want and {tuple(r) for r in jobs.registration_cohorts(spark, folder).collect()} == want
+
+
+def test_drift_counts_facts_without_joining_them_to_their_account(spark):
+    from kontor.operators.timeseries import balance_drift
+
+    # Made-up facts: the third reported balance is 5 too high, the fourth is missing.
+    rows = [(1, 7, 1, 10, 110), (2, 7, 2, 10, 120), (3, 7, 3, None, 125), (4, 7, 4, 1, None), (5, 8, 1, 1, None)]
+    facts = spark.createDataFrame(rows, "transaction_id long, dim_account_id long, day int, available_balance_delta int, available_balance int")
+    facts = facts.withColumn("event_date", F.make_date(F.lit(2025), F.lit(1), "day").cast("timestamp_ntz"))
+    drift = balance_drift(facts.withColumns({c: F.col(c).cast("decimal(18,2)") for c in ("available_balance_delta", "available_balance")}))
+    assert {tuple(r) for r in drift.collect()} == {(7, 4, 100, 1, 5), (8, 1, None, 0, None)}
+    assert drift._jdf.queryExecution().analyzed().toString().count("Join") == 2
