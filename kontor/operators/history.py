@@ -37,13 +37,14 @@ def client_address_history(ledger: DataFrame, addresses: DataFrame) -> DataFrame
     period ends where the next one begins, the last one is open.  A return to an
     earlier address is a new period; rows without an event time tell nothing.
     """
-    parts = ADDRESS_ATTRIBUTES[1:]
-    told = ledger.where("balance_event_date is not null").groupBy("client_id", F.col("balance_event_date").alias("valid_from"))
-    moves = state_changes(told.agg(F.max_by(F.struct(*parts), "src_row").alias("home")), "client_id", "valid_from", "home")
+    # The rows take the number of their address first: sorting them by time then moves no text.
+    known = addresses.select("dim_address_id", *[F.col(c).alias(f"_{c}") for c in ADDRESS_ATTRIBUTES])
+    lived = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ADDRESS_ATTRIBUTES]
+    rows = ledger.where("balance_event_date is not null").join(known, lived, "left")
+    told = rows.groupBy("client_id", F.col("balance_event_date").alias("valid_from")).agg(F.max_by("dim_address_id", "src_row").alias("dim_address_id"))
+    moves = state_changes(told, "client_id", "valid_from", "dim_address_id")
     periods = moves.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy("client_id").orderBy("valid_from")))
-    known = addresses.select("dim_address_id", F.col("client_id").alias("_client"), F.struct(*parts).alias("_home"))
-    lived = periods["client_id"].eqNullSafe(known["_client"]) & periods["home"].eqNullSafe(known["_home"])
-    return periods.join(known, lived).select("client_id", "dim_address_id", "valid_from", "valid_to")
+    return periods.where("dim_address_id is not null").select("client_id", "dim_address_id", "valid_from", "valid_to")
 
 
 def month_end_restatements(ledger: DataFrame) -> DataFrame:

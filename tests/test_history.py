@@ -222,6 +222,13 @@ def test_cohorts_match_plain_python(spark, ledgers, name):
     assert want and {tuple(r) for r in jobs.registration_cohorts(spark, folder).collect()} == want
 
 
+def test_addresses_are_sorted_by_number_not_by_text(spark):
+    ledger = spark.createDataFrame([], "src_row long, client_id long, balance_event_date timestamp_ntz, address string, city string, state_province string, zip_code string, country string")
+    addresses = ledger.select(F.col("src_row").alias("dim_address_id"), "client_id", "address", "city", "state_province", "zip_code", "country")
+    plan = client_address_history(ledger, addresses)._jdf.queryExecution().analyzed().toString()
+    assert "max_by(dim_address_id" in plan and "max_by(struct" not in plan
+
+
 def test_drift_counts_facts_without_joining_them_to_their_account(spark):
     from kontor.operators.timeseries import balance_drift
 
