@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kontor.functions import month_name, weekday_name
-from kontor.operators.clean import type_ledger
+from kontor.operators.clean import join_client_ids, type_ledger
 from kontor.operators.keys import first_seen_keys, sorted_keys
 from kontor.operators.star import ACCOUNT_ATTRIBUTES, ADDRESS_ATTRIBUTES, CLIENT_ATTRIBUTES, fact_transactions
 from kontor.operators.timeseries import daily_balances
 from kontor.plans.versions import publish, read_version
-from kontor.plans.warehouse import build_warehouse, typed_select
+from kontor.plans.warehouse import FACT_COLUMNS, build_warehouse, typed_select
 from kontor.schemas import STAR_TABLES, columns
 from kontor.session import materialize
 
@@ -51,7 +51,10 @@ def load_delivery(spark: SparkSession, raw: DataFrame, database: str) -> None:
 
 
 def additions(t: dict[str, DataFrame], raw: DataFrame) -> dict[str, DataFrame]:
-    """What ``raw`` adds to each table of the warehouse ``t``, and its new daily balances."""
+    """What ``raw`` adds to each table of the warehouse ``t``, and its new daily balances.
+
+    As in a first build, only distinct client and address rows meet the client ids.
+    """
     typed = type_ledger(raw)
 
     # Client ids: known names keep theirs, new names follow the maximum.
@@ -61,23 +64,23 @@ def additions(t: dict[str, DataFrame], raw: DataFrame) -> dict[str, DataFrame]:
         _null_safe_anti(names, known, ["account_holder"]), ["account_holder"], "client_id"
     ).select("account_holder", "client_id")
     new_names = _shift(new_names, "client_id", _max(t["dim_clients"], "client_id"))
-    ids = known.unionByName(new_names)
-    ledger = typed.join(
-        ids.withColumnRenamed("account_holder", "_h"), typed["account_holder"].eqNullSafe(F.col("_h")), "left"
-    ).drop("_h")
-    ledger = materialize(ledger, "delivery_ledger")
+    ids = materialize(known.unionByName(new_names), "client_ids")
+    rows = join_client_ids(typed.select("src_row", "account_id", "account_holder", *FACT_COLUMNS), ids)
+    ledger = materialize(rows.drop("account_holder"), "delivery_ledger")
 
     # New client tuples (their id is the name's).
-    clients = ledger.select(*CLIENT_ATTRIBUTES).distinct().withColumnRenamed("account_holder", "name")
+    clients = join_client_ids(typed.select(*CLIENT_ATTRIBUTES[1:]).distinct(), ids)
+    clients = clients.select(*CLIENT_ATTRIBUTES).withColumnRenamed("account_holder", "name")
     new_clients = materialize(_null_safe_anti(clients, t["dim_clients"], columns("dim_clients")), "new_clients")
 
-    def new_members(table: str, attrs: list[str], key: str) -> DataFrame:
+    def new_members(rows: DataFrame, table: str, attrs: list[str], key: str) -> DataFrame:
         old = t[table].select(*attrs)
-        keyed = first_seen_keys(_null_safe_anti(_first_rows(ledger, attrs), old, attrs), attrs, key).select(key, *attrs)
+        keyed = first_seen_keys(_null_safe_anti(_first_rows(rows, attrs), old, attrs), attrs, key).select(key, *attrs)
         return _shift(keyed, key, _max(t[table], key)).select(*columns(table))
 
-    new_accounts = materialize(new_members("dim_accounts", ACCOUNT_ATTRIBUTES, "dim_account_id"), "new_accounts")
-    new_addresses = materialize(new_members("dim_addresses", ADDRESS_ATTRIBUTES, "dim_address_id"), "new_addresses")
+    addresses = join_client_ids(_first_rows(typed, ["account_holder", *ADDRESS_ATTRIBUTES[1:]]), ids)
+    new_accounts = materialize(new_members(ledger, "dim_accounts", ACCOUNT_ATTRIBUTES, "dim_account_id"), "new_accounts")
+    new_addresses = materialize(new_members(addresses, "dim_addresses", ADDRESS_ATTRIBUTES, "dim_address_id"), "new_addresses")
 
     old_ts = t["dim_dates"].select(F.col("event_date").alias("balance_event_date"))
     fresh_ts = _null_safe_anti(ledger.select("balance_event_date").distinct(), old_ts, ["balance_event_date"])
@@ -128,15 +131,17 @@ def load_deliveries(raw: DataFrame, database: str) -> int:
     nulls.  All rows of one delivered_at are one delivery.  The record of loaded
     deliveries is published together with the tables, so a delivery takes effect
     once, however often it is sent or a load is stopped and repeated.  A load
-    that brings nothing new publishes the same rows again.
+    that brings nothing new publishes the tables as they are.
     """
-    spark = raw.sparkSession
-    current = read_version(spark, database)
-    if "deliveries" in current:
-        raw = raw.join(current["deliveries"], "delivered_at", "left_anti")
-    raw = materialize(raw, "deliveries")
+    current = read_version(raw.sparkSession, database)
     deliveries = raw.select("delivered_at").distinct()
-    rows = raw.drop("delivered_at")
+    if "deliveries" in current:
+        deliveries = _null_safe_anti(deliveries, current["deliveries"], ["delivered_at"])
+    # Written first: what is recorded is what is loaded, even if more arrives meanwhile.
+    deliveries = materialize(deliveries, "deliveries")
+    if current and deliveries.isEmpty():
+        return publish({"deliveries": deliveries}, database, added=["deliveries"])
+    rows = raw.join(deliveries, raw["delivered_at"].eqNullSafe(deliveries["delivered_at"]), "left_semi").drop("delivered_at")
     if not current:
         tables = {name: typed_select(df, name) for name, df in build_warehouse(rows).tables().items()}
     else:

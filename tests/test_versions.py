@@ -39,6 +39,14 @@ def test_a_delivery_sent_again_adds_nothing(spark):
         read_version(spark, db, 9)
 
 
+def test_a_load_without_new_deliveries_writes_no_table_again(spark):
+    raw, db = delivered(spark), jobs.fresh_database(spark, "again")
+    load_deliveries(raw, db)
+    files = {name: sorted(read_version(spark, db)[name].inputFiles()) for name in ALL_TABLES}
+    assert load_deliveries(raw, db) == 2
+    assert {name: sorted(read_version(spark, db)[name].inputFiles()) for name in ALL_TABLES} == files
+
+
 def test_readers_see_all_old_or_all_new_tables(spark, monkeypatch):
     """A load is stopped before each of its steps in turn, and then repeated."""
     db = jobs.fresh_database(spark, "stopped")
