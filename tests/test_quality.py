@@ -4,6 +4,7 @@ from golden import raw_frame
 from kontor.operators import profile, quality
 from kontor.operators.clean import clean_ledger, unparsed_values
 from kontor.operators.star import build_star
+from kontor.plans import jobs
 from kontor.sources import raw_ledger
 
 
@@ -18,6 +19,16 @@ def test_consistent_tables_pass(spark):
     assert quality.check_column_limits({k: v for k, v in t.items() if k != "fact_transactions"}).count() == 0
 
 
+def test_links_share_one_lookup_of_the_fact_keys(spark, small, monkeypatch):
+    """The three links of the facts read stored keys, not the ledger once each."""
+    checked = {}
+    monkeypatch.setattr(quality, "check_foreign_key", checked.update)
+    jobs.check_foreign_key(spark, small)
+    facts = checked["fact_transactions"]
+    assert facts.inputFiles() and all("fact_keys" in f for f in facts.inputFiles())
+    assert facts.count() == jobs.fact_transactions(spark, small).count()
+
+
 def test_orphans_and_repeats_are_reported(spark):
     t = _star(spark).tables()
     # Made-up damage: an orphan account key, a null date key and a repeated client row.
